@@ -84,20 +84,26 @@ def prepare(definitions: DataFrame, metrics: DataFrame, systems: DataFrame) -> D
     )
 
 
-def with_similarity(df: DataFrame, a: str, b: str, out: str = "similarity") -> DataFrame:
+def with_similarity(
+    df: DataFrame, a: str, b: str, out: str = "similarity", eligible: Column | None = None
+) -> DataFrame:
     """Attach the gestalt ratio of columns ``a`` (first) and ``b`` (second).
 
     Equal strings score 1 without the UDF; other pairs are deduplicated and
-    scored once each, then joined back on the pair.
+    scored once each, then joined back on the pair. With ``eligible``, only
+    those rows are scored and the rest get null.
     """
+    scope = df if eligible is None else df.where(eligible)
     pairs = (
-        df.where(F.col(a) != F.col(b))
+        scope.where(F.col(a) != F.col(b))
         .select(F.col(a).alias("_sa"), F.col(b).alias("_sb"))
         .distinct()
         .withColumn("_sim", gestalt_ratio(F.col("_sa"), F.col("_sb")))
     )
     joined = df.join(pairs, (F.col(a) == F.col("_sa")) & (F.col(b) == F.col("_sb")), "left")
     sim = F.when(F.col(a) == F.col(b), F.lit(1.0)).otherwise(F.col("_sim"))
+    if eligible is not None:
+        sim = F.when(eligible, sim)
     return joined.withColumn(out, sim).drop("_sa", "_sb", "_sim")
 
 
@@ -195,109 +201,123 @@ def column_mapping_findings(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _canonical_detail(kind: str) -> tuple[Column, Column]:
-    if kind == "formula":
-        detail = F.format_string(
-            "%s formula differs from the governance standard (similarity %.2f)",
-            F.coalesce(F.col("system_name"), F.lit("unknown system")),
-            F.col("similarity"),
-        )
-        advice = F.format_string(
-            "Align the %s formula with the canonical formula of %s",
-            F.coalesce(F.col("system_name"), F.lit("unknown system")),
-            F.col("metric_name"),
-        )
-    else:
-        detail = F.format_string(
-            "%s calls the metric '%s' instead of '%s'",
-            F.coalesce(F.col("system_name"), F.lit("unknown system")),
-            F.col("local_name"),
-            F.col("metric_name"),
-        )
-        advice = F.format_string(
-            "Rename '%s' in %s to '%s'",
-            F.col("local_name"),
-            F.coalesce(F.col("system_name"), F.lit("unknown system")),
-            F.col("metric_name"),
-        )
-    return detail, advice
-
-
-def _pair_detail(kind: str) -> tuple[Column, Column]:
-    a = F.coalesce(F.col("a_system_name"), F.lit("unknown system"))
-    b = F.coalesce(F.col("b_system_name"), F.lit("unknown system"))
-    if kind == "formula":
-        return (
-            F.format_string("%s and %s use different formulas (similarity %.2f)", a, b, F.col("similarity")),
-            F.format_string("Agree on one formula between %s and %s", a, b),
-        )
-    if kind == "filter":
-        return (
-            F.format_string("%s and %s apply different filters: %s", a, b, F.array_join("difference", ", ")),
-            F.format_string("Standardize the filters of %s and %s", a, b),
-        )
-    return (
-        F.format_string(
-            "%s and %s map different columns (only in %s: %s; only in %s: %s)",
-            a, b, a, F.array_join("only_in_a", ", "), b, F.array_join("only_in_b", ", "),
-        ),
-        F.format_string("Map the same canonical columns in %s and %s", a, b),
-    )
-
-
 def divergence_log(prep: DataFrame) -> DataFrame:
     """All findings of the given definitions, ordered and numbered per metric.
 
     Order within a metric: per definition by position, its formula then
     naming finding; then per pair by (a, b) position, its formula, filter and
-    column-mapping finding.
+    column-mapping finding. One pass over the definitions and one self-join
+    produce every finding: each row carries an array of optional findings
+    that ``inline`` turns into rows.
     """
-    out_cols = [
-        "metric_id", "divergence_type", "severity", "definition_a", "definition_b",
-        "source_a_id", "source_b_id", "detail", "recommendation", "_stage", "_p1", "_p2", "_kind",
-    ]
-    parts = []
-    for idx, (kind, frame) in enumerate(
-        [("formula", canonical_formula_findings(prep)), ("naming", naming_findings(prep))]
-    ):
-        detail, advice = _canonical_detail(kind)
-        parts.append(
-            frame.select(
-                "metric_id", "divergence_type", "severity",
-                F.lit(None).cast("long").alias("definition_a"),
-                F.col("definition_id").alias("definition_b"),
-                F.lit(None).cast("long").alias("source_a_id"),
-                F.col("source_id").alias("source_b_id"),
-                detail.alias("detail"), advice.alias("recommendation"),
-                F.lit(0).alias("_stage"), F.col("pos").cast("long").alias("_p1"),
-                F.lit(0).cast("long").alias("_p2"), F.lit(idx).alias("_kind"),
-            )
+    canon_ok = non_empty(F.col("canonical_formula")) & non_empty(F.col("local_formula"))
+    canon = with_similarity(prep, "norm_canonical", "norm_local", eligible=canon_ok)
+    sim = F.col("similarity")
+    naming = ~F.coalesce(name_key(F.col("local_name")) == name_key(F.col("metric_name")), F.lit(False))
+    system = F.coalesce(F.col("system_name"), F.lit("unknown system"))
+    canon_items = F.array_compact(
+        F.array(
+            F.when(
+                sim < SIMILARITY_THRESHOLD,
+                F.struct(
+                    F.lit("formula").alias("divergence_type"),
+                    formula_severity(sim).alias("severity"),
+                    F.lit(0).alias("_kind"),
+                    F.format_string(
+                        "%s formula differs from the governance standard (similarity %.2f)", system, sim
+                    ).alias("detail"),
+                    F.format_string(
+                        "Align the %s formula with the canonical formula of %s", system, F.col("metric_name")
+                    ).alias("recommendation"),
+                ),
+            ),
+            F.when(
+                naming,
+                F.struct(
+                    F.lit("naming").alias("divergence_type"),
+                    F.lit("medium").alias("severity"),
+                    F.lit(1).alias("_kind"),
+                    F.format_string(
+                        "%s calls the metric '%s' instead of '%s'", system, F.col("local_name"), F.col("metric_name")
+                    ).alias("detail"),
+                    F.format_string(
+                        "Rename '%s' in %s to '%s'", F.col("local_name"), system, F.col("metric_name")
+                    ).alias("recommendation"),
+                ),
+            ),
         )
+    )
+    canonical = canon.select(
+        "metric_id",
+        F.lit(None).cast("long").alias("definition_a"),
+        F.col("definition_id").alias("definition_b"),
+        F.lit(None).cast("long").alias("source_a_id"),
+        F.col("source_id").alias("source_b_id"),
+        F.lit(0).alias("_stage"),
+        F.col("pos").cast("long").alias("_p1"),
+        F.inline(canon_items),
+    )
+
     pairs = definition_pairs(prep)
-    for idx, (kind, frame) in enumerate(
-        [
-            ("formula", pairwise_formula_findings(pairs)),
-            ("filter", filter_findings(pairs)),
-            ("column_mapping", column_mapping_findings(pairs)),
-        ]
-    ):
-        detail, advice = _pair_detail(kind)
-        parts.append(
-            frame.select(
-                "metric_id", "divergence_type", "severity",
-                F.col("a_definition_id").alias("definition_a"),
-                F.col("b_definition_id").alias("definition_b"),
-                F.col("a_source_id").alias("source_a_id"),
-                F.col("b_source_id").alias("source_b_id"),
-                detail.alias("detail"), advice.alias("recommendation"),
-                F.lit(1).alias("_stage"), F.col("seq").alias("_p1"),
-                F.lit(0).cast("long").alias("_p2"), F.lit(idx).alias("_kind"),
-            )
+    pair_ok = non_empty(F.col("a_local_formula")) & non_empty(F.col("b_local_formula"))
+    pairs = with_similarity(pairs, "a_norm_local", "b_norm_local", eligible=pair_ok)
+    a = F.coalesce(F.col("a_system_name"), F.lit("unknown system"))
+    b = F.coalesce(F.col("b_system_name"), F.lit("unknown system"))
+    fa, fb = _set(F.col("a_filters")), _set(F.col("b_filters"))
+    filter_diff = F.array_sort(F.array_union(F.array_except(fa, fb), F.array_except(fb, fa)))
+    ka, kb = _keys(F.col("a_column_mapping")), _keys(F.col("b_column_mapping"))
+    pair_items = F.array_compact(
+        F.array(
+            F.when(
+                sim < SIMILARITY_THRESHOLD,
+                F.struct(
+                    F.lit("formula").alias("divergence_type"),
+                    formula_severity(sim).alias("severity"),
+                    F.lit(0).alias("_kind"),
+                    F.format_string("%s and %s use different formulas (similarity %.2f)", a, b, sim).alias("detail"),
+                    F.format_string("Agree on one formula between %s and %s", a, b).alias("recommendation"),
+                ),
+            ),
+            F.when(
+                (F.size(fa) > 0) & (F.size(fb) > 0) & (fa != fb),
+                F.struct(
+                    F.lit("filter").alias("divergence_type"),
+                    F.lit("high").alias("severity"),
+                    F.lit(1).alias("_kind"),
+                    F.format_string(
+                        "%s and %s apply different filters: %s", a, b, F.array_join(filter_diff, ", ")
+                    ).alias("detail"),
+                    F.format_string("Standardize the filters of %s and %s", a, b).alias("recommendation"),
+                ),
+            ),
+            F.when(
+                (F.size(F.col("a_column_mapping")) > 0) & (F.size(F.col("b_column_mapping")) > 0) & (ka != kb),
+                F.struct(
+                    F.lit("column_mapping").alias("divergence_type"),
+                    F.lit("medium").alias("severity"),
+                    F.lit(2).alias("_kind"),
+                    F.format_string(
+                        "%s and %s map different canonical columns (only in %s: %s; only in %s: %s)",
+                        a, b, a, F.array_join(F.array_sort(F.array_except(ka, kb)), ", "),
+                        b, F.array_join(F.array_sort(F.array_except(kb, ka)), ", "),
+                    ).alias("detail"),
+                    F.format_string("Map the same canonical columns in %s and %s", a, b).alias("recommendation"),
+                ),
+            ),
         )
-    log = parts[0]
-    for p in parts[1:]:
-        log = log.unionByName(p.select(*out_cols))
-    w = Window.partitionBy("metric_id").orderBy("_stage", "_p1", "_p2", "_kind")
+    )
+    pairwise = pairs.select(
+        "metric_id",
+        F.col("a_definition_id").alias("definition_a"),
+        F.col("b_definition_id").alias("definition_b"),
+        F.col("a_source_id").alias("source_a_id"),
+        F.col("b_source_id").alias("source_b_id"),
+        F.lit(1).alias("_stage"),
+        F.col("seq").alias("_p1"),
+        F.inline(pair_items),
+    )
+    log = canonical.unionByName(pairwise)
+    w = Window.partitionBy("metric_id").orderBy("_stage", "_p1", "_kind")
     return log.withColumn("seq", F.row_number().over(w).cast("long"))
 
 

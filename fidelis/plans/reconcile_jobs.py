@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import ts_lit
 from fidelis.functions.text import normalize_formula
 from fidelis.operators import reconcile as RC
+from fidelis.session import materialize
 from fidelis.sources.tables import read_table
 
 RUN_AT = "2025-01-01T00:00:00Z"
@@ -108,8 +109,9 @@ def column_mapping_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    prep = _prep(spark, base_dir, True)
-    return prep, RC.divergence_log(prep)
+    """Prepared active definitions and their finding log, each computed once."""
+    prep = materialize(_prep(spark, base_dir, True))
+    return prep, materialize(RC.divergence_log(prep))
 
 
 def divergence_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _local_dir: str | None = None
@@ -50,3 +50,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so reruns resume in place."""
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/fidelis/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back with a short plan.
+
+    Used where one intermediate feeds several results, so it is computed once,
+    and where a plan would otherwise grow with every round of an iteration.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
