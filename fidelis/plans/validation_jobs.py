@@ -108,13 +108,11 @@ def record_validation_runs(
     records = _records(spark, base_dir)
     results = suite_results(records).withColumn("checked_at", ts_lit(run_at))
     summary = V.quality_summary(results, [R.SYSTEM]).withColumn("run_at", ts_lit(run_at))
-    day = F.to_date(ts_lit(run_at))
-    append_history(results.withColumn("run_date", day), f"{history_dir}/check_results", ["run_date"])
-    append_history(
-        check_details(records).withColumn("run_date", day), f"{history_dir}/check_details", ["run_date"]
-    )
-    append_history(summary.withColumn("run_date", day), f"{history_dir}/validation_runs", ["run_date"])
-    return summary
+    key = run_at.replace(":", "").replace("-", "")
+    part = f"run_date={run_at[:10]}"
+    append_history(results, f"{history_dir}/check_results", key, part)
+    append_history(check_details(records), f"{history_dir}/check_details", key, part)
+    return append_history(summary, f"{history_dir}/validation_runs", key, part)
 
 
 def _sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,10 @@
-"""Reading the catalog, history and record tables, and writing snapshots."""
+"""Reading the catalog, history and record tables, and writing snapshots.
+
+Catalog tables are never updated in place: a job writes a new snapshot folder
+and readers switch to it. Writes are restart-safe: a snapshot counts only once
+its ``_SUCCESS`` marker exists, so a rerun after a stop rewrites an unfinished
+snapshot and reuses a finished one.
+"""
 
 from __future__ import annotations
 
@@ -26,24 +32,63 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new, never-overwritten snapshot folder under ``table_dir``.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the cluster uses."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def finished_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first finished ``attempt=...`` folder under ``path``, if any."""
+    hpath, fs = _fs(spark, f"{path.rstrip('/')}/attempt=*/_SUCCESS")
+    found = fs.globStatus(hpath)
+    if not found:
+        return None
+    done = sorted(str(st.getPath().getParent().toString()) for st in found)
+    return done[0]
+
+
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once under ``path`` as Parquet and return the stored rows.
+
+    Each try writes a fresh ``attempt=<uuid>`` folder and nothing is ever
+    overwritten or deleted. The first finished attempt is the snapshot, so a
+    rerun after a stop reuses it; unfinished attempts are ignored.
+    """
+    spark = df.sparkSession
+    done = finished_attempt(spark, path)
+    if done is None:
+        target = f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+        done = finished_attempt(spark, path)
+    return spark.read.parquet(done)
+
+
+def write_json_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` once under ``path`` as JSON lines (null fields kept); return the folder."""
+    spark = df.sparkSession
+    done = finished_attempt(spark, path)
+    if done is None:
+        target = f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").option("ignoreNullFields", "false").json(target)
+        done = finished_attempt(spark, path)
+    return done
+
+
+def append_history(df: DataFrame, table_dir: str, run_key: str, partition: str) -> DataFrame:
+    """Add one run's rows to a history table, at most once per run key.
 
-    A snapshot is complete only once its ``_SUCCESS`` marker exists, so a job that
-    stops midway leaves no half snapshot that readers would pick up. Returns the
-    snapshot path.
+    Rows land in ``<table_dir>/<partition>/run=<run_key>/`` (for example
+    ``run_date=2025-01-01``), so date filters prune folders and a rerun of the
+    same run finds its rows already stored.
     """
-    path = f"{table_dir.rstrip('/')}/snapshot={uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-def append_history(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a history table, partitioned (typically by date)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_dir)
+    return write_snapshot(df, f"{table_dir.rstrip('/')}/{partition}/run={run_key}")
