@@ -94,10 +94,15 @@ def with_similarity(
     those rows are scored and the rest get null.
     """
     scope = df if eligible is None else df.where(eligible)
+    # The UDF is the costly step: spread the distinct pairs over every core of
+    # the cluster (a fixed partition count that adaptive execution keeps,
+    # unlike a small shuffle it would merge into one task).
+    slots = max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
     pairs = (
         scope.where(F.col(a) != F.col(b))
         .select(F.col(a).alias("_sa"), F.col(b).alias("_sb"))
         .distinct()
+        .repartition(slots, "_sa", "_sb")
         .withColumn("_sim", gestalt_ratio(F.col("_sa"), F.col("_sb")))
     )
     joined = df.join(pairs, (F.col(a) == F.col("_sa")) & (F.col(b) == F.col("_sb")), "left")

@@ -124,8 +124,10 @@ def _n() -> Column:
     return F.col("_n")
 
 
-def completeness_measure(df: DataFrame, plan: _Plan, columns: list[str] | None) -> Column:
-    cols = [c for c in (columns or df.columns) if c in df.columns]
+def completeness_measure(
+    df: DataFrame, plan: _Plan, columns: list[str] | None, by: list[str] = ()
+) -> Column:
+    cols = [c for c in (columns or [c for c in df.columns if c not in by]) if c in df.columns]
     if not cols:
         return F.lit(0.0)
     shares = [pct(plan.add(count_where(present(df, c))), _n()) for c in cols]
@@ -149,8 +151,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def consistency_measure(df: DataFrame, plan: _Plan, columns: list[str] | None) -> Column:
-    cols = [c for c in (columns if columns is not None else numeric_columns(df)) if c in df.columns]
+def consistency_measure(
+    df: DataFrame, plan: _Plan, columns: list[str] | None, by: list[str] = ()
+) -> Column:
+    default = [c for c in numeric_columns(df) if c not in by]
+    cols = [c for c in (columns if columns is not None else default) if c in df.columns]
     scores = []
     for c in cols:
         v = clean(df, c).cast("double")
@@ -221,6 +226,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, by: list[str], how: str =
     return left.join(r, cond, how).drop(*[f"_r_{c}" for c in by])
 
 
+def merge_one_row(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Columns of two one-row results side by side, without a join.
+
+    Both rows are stacked as structs and folded back by one aggregate.
+    """
+    lt = left.select(F.struct(*left.columns)).schema[0].dataType
+    rt = right.select(F.struct(*right.columns)).schema[0].dataType
+    stacked = left.select(F.struct(*left.columns).alias("_l"), F.lit(None).cast(rt).alias("_r")).unionByName(
+        right.select(F.lit(None).cast(lt).alias("_l"), F.struct(*right.columns).alias("_r"))
+    )
+    row = stacked.agg(F.first("_l", ignorenulls=True).alias("_l"), F.first("_r", ignorenulls=True).alias("_r"))
+    return row.select("_l.*", "_r.*")
+
+
 def duplicate_row_counts(df: DataFrame, by: list[str], keys: list[str]) -> DataFrame:
     """Per group: rows whose key occurs two or more times, and how many such keys.
 
@@ -235,7 +254,7 @@ def duplicate_row_counts(df: DataFrame, by: list[str], keys: list[str]) -> DataF
         raise ValueError(f"unknown key columns: {missing}")
     # Group columns are constant within a group, so they add nothing to the key.
     per_key = df.groupBy(*by, *[k for k in keys if k not in by]).agg(F.count(F.lit(1)).alias("_cnt"))
-    return per_key.groupBy(*by).agg(
+    return (per_key.groupBy(*by) if by else per_key).agg(
         F.coalesce(F.sum(F.when(F.col("_cnt") > 1, F.col("_cnt"))), F.lit(0)).cast("long").alias("duplicate_rows"),
         F.count_if(F.col("_cnt") > 1).cast("long").alias("duplicated_keys"),
     )
@@ -249,30 +268,27 @@ def group_measures(
     Only the requested ``dimensions`` are measured; result columns are the
     group columns, ``row_count`` and one column per requested dimension.
     """
-    if not by:
-        out = group_measures(df.withColumn("_g", F.lit(0)), ["_g"], config, dimensions)
-        return out.drop("_g")
     plan = _Plan()
     exprs = {}
     if "completeness" in dimensions:
-        exprs["completeness"] = completeness_measure(df, plan, config.critical_columns)
+        exprs["completeness"] = completeness_measure(df, plan, config.critical_columns, by)
     if "accuracy" in dimensions:
         exprs["accuracy"] = accuracy_measure(df, plan, config.value_ranges)
     if "consistency" in dimensions:
-        exprs["consistency"] = consistency_measure(df, plan, config.consistency_columns)
+        exprs["consistency"] = consistency_measure(df, plan, config.consistency_columns, by)
     if "timeliness" in dimensions:
         exprs["timeliness"] = timeliness_measure(
             df, plan, config.timestamp_column, config.max_age_days, config.as_of
         )
     if "validity" in dimensions:
         exprs["validity"] = validity_measure(df, plan, config.business_rules)
-    base = df.groupBy(*by).agg(*plan.aggs)
+    base = df.groupBy(*by).agg(*plan.aggs) if by else df.agg(*plan.aggs)
     base = base.select(*by, F.col("_n").alias("row_count"), *[e.alias(d) for d, e in exprs.items()])
     if "uniqueness" not in dimensions:
         return base
-    keys = [k for k in (config.key_columns or df.columns) if k != "_g"]
+    keys = config.key_columns or df.columns
     dup = duplicate_row_counts(df, by, keys)
-    joined = null_safe_join(base, dup, by)
+    joined = null_safe_join(base, dup, by) if by else merge_one_row(base, dup)
     uniqueness = F.when(
         F.col("row_count") > 0,
         F.lit(100.0) * (F.lit(1.0) - F.coalesce(F.col("duplicate_rows"), F.lit(0)) / F.col("row_count")),
