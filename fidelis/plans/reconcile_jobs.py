@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import ts_lit
 from fidelis.functions.text import normalize_formula
 from fidelis.operators import reconcile as RC
-from fidelis.session import materialize
-from fidelis.sources.tables import read_table
+from fidelis.session import job_dir, materialize
+from fidelis.sources.tables import append_history, read_table, run_key, run_partition, write_snapshot
 
 RUN_AT = "2025-01-01T00:00:00Z"
 
@@ -148,7 +148,11 @@ def sources_compared(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_consistency_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recomputed consistency flag and verification time of every definition."""
+    """Recomputed consistency flag and verification time of every definition.
+
+    The definitions are written as a new snapshot with the refreshed flags;
+    the flags are returned from it.
+    """
     defs, metrics, _ = _inputs(spark, base_dir)
     _, log = _log(spark, base_dir)
     blamed = log.select(F.col("metric_id").alias("_m"), F.col("source_b_id").alias("_s")).distinct()
@@ -157,15 +161,16 @@ def refresh_consistency_flags(spark: SparkSession, base_dir: str) -> DataFrame:
         blamed, (F.col("metric_id") == F.col("_m")) & (F.col("source_id") == F.col("_s")), "left"
     )
     is_active = F.col("_am").isNotNull()
-    return j.select(
-        "definition_id",
+    refreshed = j.select(
+        *[c for c in defs.columns if c not in ("is_consistent", "last_verified")],
         F.when(is_active, F.col("_s").isNull()).otherwise(F.col("is_consistent")).alias("is_consistent"),
         F.when(is_active, ts_lit(RUN_AT)).otherwise(F.col("last_verified")).alias("last_verified"),
-    )
+    ).select(*defs.columns)
+    stored = write_snapshot(refreshed, f"{job_dir(spark, 'refresh_consistency_flags', base_dir)}/metric_definitions")
+    return stored.select("definition_id", "is_consistent", "last_verified")
 
 
-def reconciliation_run_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One run record per active metric: status, counts, compared systems, findings, advice."""
+def _run_records(spark: SparkSession, base_dir: str) -> DataFrame:
     prep, log = _log(spark, base_dir)
     active = _active_metrics(spark, base_dir)
     scores = RC.consistency_scores(active, prep, log)
@@ -190,13 +195,29 @@ def reconciliation_run_records(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def reconciliation_run_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One run record per active metric: status, counts, compared systems, findings, advice.
+
+    Records are appended to the reconciliation history partitioned by run
+    date, once per run, and returned from the stored rows.
+    """
+    return append_history(
+        _run_records(spark, base_dir),
+        job_dir(spark, "reconciliation_history", base_dir),
+        run_key(RUN_AT),
+        run_partition(RUN_AT),
+    )
+
+
 def reconciliation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metrics analysed, divergent and partial metrics, and findings of one run."""
-    prep, log = _log(spark, base_dir)
-    scores = RC.consistency_scores(_active_metrics(spark, base_dir), prep, log)
-    return scores.agg(
+    """Metrics analysed, divergent and partial metrics, and findings of one run.
+
+    Summarised from the run records stored in the reconciliation history.
+    """
+    records = reconciliation_run_records(spark, base_dir)
+    return records.agg(
         F.count(F.lit(1)).alias("metrics_analysed"),
         F.count_if(F.col("status") == "divergent").alias("divergent_metrics"),
         F.count_if(F.col("status") == "partial").alias("partial_metrics"),
-        F.coalesce(F.sum("finding_count"), F.lit(0)).cast("long").alias("total_findings"),
+        F.coalesce(F.sum(F.size("divergences")), F.lit(0)).cast("long").alias("total_findings"),
     )

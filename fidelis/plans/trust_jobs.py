@@ -10,23 +10,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fidelis.functions.measures import round2, utc_date
+from fidelis.functions.measures import round2, ts_lit, utc_date
 from fidelis.operators import trust as T
 from fidelis.plans import customer_rules as R
-from fidelis.sources.tables import read_table
+from fidelis.session import job_dir
+from fidelis.sources.tables import append_history, read_table, run_key, run_partition
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "customer_records")
 
 
-def score_source_trust(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Six dimensions, weighted overall score and trust level per system."""
-    scores = T.trust_score(_records(spark, base_dir), [R.SYSTEM], R.trust_config())
+def trust_history_rows(scores: DataFrame, calculated_at: str, weights: dict[str, float]) -> DataFrame:
+    """Trust scores laid out as trust history rows: six dimension columns, issues, metadata, time."""
+    meta = F.to_json(
+        F.struct(
+            F.col("row_count").alias("row_count"),
+            F.create_map(*[x for d, w in weights.items() for x in (F.lit(d), F.lit(w))]).alias("weights"),
+        )
+    )
     return scores.select(
+        "source_id",
+        "overall_score",
+        "trust_level",
+        *[F.col(d).alias(f"{d}_score") for d in T.DIMENSIONS],
+        "issues",
+        meta.alias("metadata"),
+        ts_lit(calculated_at).alias("calculated_at"),
+        "row_count",
+    )
+
+
+def score_source_trust(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six dimensions, weighted overall score and trust level per system.
+
+    The scores are appended to the trust history (one row per system, run
+    time as partition), once per run, and returned from the stored rows.
+    """
+    cfg = R.trust_config()
+    scores = T.trust_score(_records(spark, base_dir), [R.SYSTEM], cfg)
+    history = trust_history_rows(scores, R.AS_OF, T.validate_weights(cfg.weights))
+    stored = append_history(
+        history, f"{job_dir(spark, 'trust_history', base_dir)}", run_key(R.AS_OF), run_partition(R.AS_OF)
+    )
+    return stored.select(
         "source_id",
         F.col("row_count").cast("long").alias("row_count"),
-        *T.DIMENSIONS,
+        *[F.col(f"{d}_score").alias(d) for d in T.DIMENSIONS],
         "overall_score",
         "trust_level",
     )

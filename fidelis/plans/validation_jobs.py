@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import clean, count_where, pct, present, ts_lit
 from fidelis.operators import validation as V
 from fidelis.plans import customer_rules as R
-from fidelis.sources.tables import append_history, read_table
+from fidelis.session import job_dir
+from fidelis.sources.tables import append_history, read_table, run_key, run_partition
 
 REQUIRED_WITH_TIER = R.REQUIRED_COLUMNS + ["loyalty_tier"]
 
@@ -53,8 +54,15 @@ def suite_results(records: DataFrame) -> DataFrame:
 
 
 def validate_source_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rule suite per system, summarised as one validation run per system."""
-    return V.quality_summary(suite_results(_records(spark, base_dir)), [R.SYSTEM])
+    """Rule suite per system, summarised as one validation run per system.
+
+    Per-rule results, per-column details and the run summaries are stored in
+    the validation history; the stored summaries are returned.
+    """
+    stored = record_validation_runs(spark, base_dir, job_dir(spark, "validation_history", base_dir), R.AS_OF)
+    return stored.select(
+        "source_id", "total_rules", "passed_rules", "failed_rules", "quality_score", "graded_score", "passed"
+    )
 
 
 def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,8 +116,8 @@ def record_validation_runs(
     records = _records(spark, base_dir)
     results = suite_results(records).withColumn("checked_at", ts_lit(run_at))
     summary = V.quality_summary(results, [R.SYSTEM]).withColumn("run_at", ts_lit(run_at))
-    key = run_at.replace(":", "").replace("-", "")
-    part = f"run_date={run_at[:10]}"
+    key = run_key(run_at)
+    part = run_partition(run_at)
     append_history(results, f"{history_dir}/check_results", key, part)
     append_history(check_details(records), f"{history_dir}/check_details", key, part)
     return append_history(summary, f"{history_dir}/validation_runs", key, part)

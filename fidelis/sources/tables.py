@@ -92,3 +92,13 @@ def append_history(df: DataFrame, table_dir: str, run_key: str, partition: str)
     same run finds its rows already stored.
     """
     return write_snapshot(df, f"{table_dir.rstrip('/')}/{partition}/run={run_key}")
+
+
+def run_key(run_at: str) -> str:
+    """Folder-safe key of a run time, e.g. ``20250101T000000Z``."""
+    return run_at.replace("-", "").replace(":", "").replace("+0000", "Z")
+
+
+def run_partition(run_at: str) -> str:
+    """Date partition of a run time, e.g. ``run_date=2025-01-01``."""
+    return f"run_date={run_at[:10]}"
