@@ -347,6 +347,7 @@ def cross_consistency(
     right: DataFrame,
     key: str,
     columns: list[str],
+    weight: str | None = None,
 ) -> DataFrame:
     """Mean exact-match percentage of ``columns`` over the inner join on ``key``.
 
@@ -355,18 +356,21 @@ def cross_consistency(
     number of matching pairs is a sum of count products. A key repeated
     millions of times costs one row per distinct value.
 
+    With ``weight``, each input row stands for that many identical rows.
+
     Returns one row: joined_rows, consistency (unrounded; 50 for an empty join).
     """
-    lk = left.groupBy(key).agg(F.count(F.lit(1)).alias("lc"))
-    rk = right.groupBy(key).agg(F.count(F.lit(1)).alias("rc"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    lk = left.groupBy(key).agg(rows.alias("lc"))
+    rk = right.groupBy(key).agg(rows.alias("rc"))
     parts = [
         lk.join(rk, lk[key].eqNullSafe(rk[key])).agg(
             F.lit("joined_rows").alias("m"), F.sum(F.col("lc") * F.col("rc")).alias("v")
         )
     ]
     for i, c in enumerate(columns):
-        lv = left.where(present(left, c)).groupBy(key, c).agg(F.count(F.lit(1)).alias("lc"))
-        rv = right.where(present(right, c)).groupBy(key, c).agg(F.count(F.lit(1)).alias("rc"))
+        lv = left.where(present(left, c)).groupBy(key, c).agg(rows.alias("lc"))
+        rv = right.where(present(right, c)).groupBy(key, c).agg(rows.alias("rc"))
         parts.append(
             lv.join(rv, lv[key].eqNullSafe(rv[key]) & (lv[c] == rv[c])).agg(
                 F.lit(f"match{i}").alias("m"), F.sum(F.col("lc") * F.col("rc")).alias("v")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fidelis.operators import lineage as L
 from fidelis.operators import monitoring as M
 from fidelis.operators import reconcile as RC
-from fidelis.session import job_dir, materialize, shared_dir
+from fidelis.session import job_dir, shared_dir
 from fidelis.sources.tables import read_table, write_snapshot
 
 # Trust levels whose systems make everything they feed suspect.
@@ -85,11 +85,10 @@ def divergent_metric_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current flows carrying active metrics whose definitions diverge (partial or divergent)."""
     flows = L.current_flows(read_table(spark, base_dir, "flow_requests"))
     carried = flows.select("from_id", "to_id", "flow_type", F.explode("metrics_transferred").alias("metric_id"))
-    defs = read_table(spark, base_dir, "metric_definitions")
+    from fidelis.plans.reconcile_jobs import reconciliation_run
+
     metrics = read_table(spark, base_dir, "metric_catalog")
-    systems = read_table(spark, base_dir, "data_systems")
-    prep = materialize(RC.prepare(defs, metrics, systems).where(F.col("metric_active")))
-    log = materialize(RC.divergence_log(prep))
+    prep, log = reconciliation_run(spark, base_dir)
     active = metrics.where(F.col("is_active")).select("metric_id")
     scores = RC.consistency_scores(active, prep, log).where(F.col("status").isin("divergent", "partial"))
     return carried.join(scores.select("metric_id", "status", "consistency_score"), "metric_id").select(

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import ts_lit
 from fidelis.functions.text import normalize_formula
 from fidelis.operators import reconcile as RC
-from fidelis.session import job_dir, materialize
-from fidelis.sources.tables import append_history, read_table, run_key, run_partition, write_snapshot
+from fidelis.session import job_dir
+from fidelis.sources.tables import (
+    append_history,
+    read_table,
+    run_key,
+    run_partition,
+    table_fingerprint,
+    write_snapshot,
+)
 
 RUN_AT = "2025-01-01T00:00:00Z"
 
@@ -108,10 +115,25 @@ def column_mapping_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     return RC.column_mapping_findings(pairs).select(*_pair_cols(), "only_in_a", "only_in_b")
 
 
+RECONCILIATION_INPUTS = ["metric_definitions", "metric_catalog", "data_systems"]
+
+
+def reconciliation_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Prepared active definitions and their finding log, stored once per state of the inputs.
+
+    A reconciliation run writes both tables under a key made from the input
+    tables' fingerprint; every report of the same run reads them instead of
+    recomputing, and a changed input table starts a new run.
+    """
+    key = table_fingerprint(spark, base_dir, RECONCILIATION_INPUTS)
+    run_dir = job_dir(spark, "reconciliation_run", key)
+    prep = write_snapshot(_prep(spark, base_dir, True), f"{run_dir}/definitions")
+    log = write_snapshot(RC.divergence_log(prep), f"{run_dir}/findings")
+    return prep, log
+
+
 def _log(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Prepared active definitions and their finding log, each computed once."""
-    prep = materialize(_prep(spark, base_dir, True))
-    return prep, materialize(RC.divergence_log(prep))
+    return reconciliation_run(spark, base_dir)
 
 
 def divergence_log(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -104,10 +104,10 @@ def score_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_consistency_cross(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact-match consistency of shared columns between two systems' customers."""
-    records = _records(spark, base_dir)
-    left = records.where(F.col(R.SYSTEM) == R.LEFT_SYSTEM)
-    right = records.where(F.col(R.SYSTEM) == R.RIGHT_SYSTEM)
-    out = T.cross_consistency(left, right, R.KEY, R.COMPARED_NUMERIC + R.COMPARED_TEXT)
+    from fidelis.plans.validation_jobs import compared_sides
+
+    left, right = compared_sides(spark, base_dir)
+    out = T.cross_consistency(left, right, R.KEY, R.COMPARED_NUMERIC + R.COMPARED_TEXT, weight="weight")
     return out.select(
         F.lit(R.LEFT_SYSTEM).cast("long").alias("left_source_id"),
         F.lit(R.RIGHT_SYSTEM).cast("long").alias("right_source_id"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import clean, count_where, pct, present, ts_lit
 from fidelis.operators import validation as V
 from fidelis.plans import customer_rules as R
-from fidelis.session import job_dir
+from fidelis.session import job_dir, materialize
 from fidelis.sources.tables import append_history, read_table, run_key, run_partition
 
 REQUIRED_WITH_TIER = R.REQUIRED_COLUMNS + ["loyalty_tier"]
@@ -123,18 +123,26 @@ def record_validation_runs(
     return append_history(summary, f"{history_dir}/validation_runs", key, part)
 
 
-def _sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    records = _records(spark, base_dir)
+def compared_sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both compared systems reduced to weighted (key, compared values) rows in one scan."""
+    reduced = materialize(
+        V.reduce_sides(
+            _records(spark, base_dir), R.SYSTEM, (R.LEFT_SYSTEM, R.RIGHT_SYSTEM), R.KEY,
+            R.COMPARED_NUMERIC + R.COMPARED_TEXT,
+        )
+    )
     return (
-        records.where(F.col(R.SYSTEM) == R.LEFT_SYSTEM),
-        records.where(F.col(R.SYSTEM) == R.RIGHT_SYSTEM),
+        reduced.where(F.col(R.SYSTEM) == R.LEFT_SYSTEM),
+        reduced.where(F.col(R.SYSTEM) == R.RIGHT_SYSTEM),
     )
 
 
 def compare_customer_systems(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mismatch counts per compared column between two systems' customers."""
-    left, right = _sides(spark, base_dir)
-    m = V.cross_system_mismatches(left, right, R.KEY, R.COMPARED_NUMERIC, R.COMPARED_TEXT, R.TOLERANCE)
+    left, right = compared_sides(spark, base_dir)
+    m = V.cross_system_mismatches(
+        left, right, R.KEY, R.COMPARED_NUMERIC, R.COMPARED_TEXT, R.TOLERANCE, weight="weight"
+    )
     return m.select(
         "column_name",
         "joined_rows",
@@ -157,10 +165,10 @@ def cross_system_rule(mismatches: DataFrame) -> DataFrame:
 
 def cross_system_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """First five differing joined rows per compared column between two systems."""
-    left, right = _sides(spark, base_dir)
+    left, right = compared_sides(spark, base_dir)
     parts = []
     for c in R.COMPARED_NUMERIC:
-        s = V.first_differing_rows(left, right, R.KEY, c, True, R.TOLERANCE, 5)
+        s = V.first_differing_rows(left, right, R.KEY, c, True, R.TOLERANCE, 5, weight="weight")
         parts.append(
             s.select(
                 F.lit(c).alias("column_name"),
@@ -173,7 +181,7 @@ def cross_system_samples(spark: SparkSession, base_dir: str) -> DataFrame:
             )
         )
     for c in R.COMPARED_TEXT:
-        s = V.first_differing_rows(left, right, R.KEY, c, False, R.TOLERANCE, 5)
+        s = V.first_differing_rows(left, right, R.KEY, c, False, R.TOLERANCE, 5, weight="weight")
         parts.append(
             s.select(
                 F.lit(c).alias("column_name"),

@@ -102,3 +102,23 @@ def run_key(run_at: str) -> str:
 def run_partition(run_at: str) -> str:
     """Date partition of a run time, e.g. ``run_date=2025-01-01``."""
     return f"run_date={run_at[:10]}"
+
+
+def table_fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """Identity of the current contents of some tables: path, byte size and newest change time.
+
+    Results derived from these tables can be stored under this fingerprint
+    and reused until a table is rewritten.
+    """
+    parts = []
+    for name in names:
+        path = f"{base_dir.rstrip('/')}/{name}.parquet"
+        hpath, fs = _fs(spark, path)
+        summary = fs.getContentSummary(hpath)
+        newest = fs.getFileStatus(hpath).getModificationTime()
+        if fs.getFileStatus(hpath).isDirectory():
+            it = fs.listFiles(hpath, True)
+            while it.hasNext():
+                newest = max(newest, it.next().getModificationTime())
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{newest}")
+    return "|".join(parts)
