@@ -110,18 +110,20 @@ def reachability(
     dst: str,
     seeds: DataFrame | None = None,
     max_rounds: int = 10_000,
+    cut_every: int = 4,
 ) -> DataFrame:
     """All (start, reached, hops) with ``reached`` reachable from ``start`` in one or more edges.
 
     ``edges`` may hold duplicates; they are made distinct first. With
     ``seeds`` (one column named like ``src``) the search starts only there.
     ``hops`` is the shortest path length; a node on a cycle reaches itself.
-    Each round's result is checkpointed into the session's checkpoint folder,
-    so long searches keep a short plan and survive lost executors.
+    Each round's new pairs are checkpointed into the session's checkpoint
+    folder, and the accumulated pairs every ``cut_every`` rounds, so long
+    searches keep a short plan and survive lost executors.
     """
     e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).where(
         F.col("_s").isNotNull() & F.col("_d").isNotNull()
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     first = e if seeds is None else e.join(
         seeds.select(F.col(src).alias("_s")).distinct(), "_s", "left_semi"
     )
@@ -138,7 +140,9 @@ def reachability(
         new = step.join(reach, ["start", "reached"], "left_anti").checkpoint(eager=True)
         if new.isEmpty():
             break
-        reach = reach.unionByName(new).checkpoint(eager=True)
-        frontier = new
+        reach = reach.unionByName(new)
         rounds += 1
+        if rounds % cut_every == 0:
+            reach = reach.checkpoint(eager=True)
+        frontier = new
     return reach

@@ -19,7 +19,7 @@ from fidelis.operators import lineage as L
 from fidelis.session import job_dir
 from fidelis.sources import interchange as X
 from fidelis.sources.documents import write_document
-from fidelis.sources.tables import read_table, write_snapshot
+from fidelis.sources.tables import read_table, table_fingerprint, write_snapshot
 
 OSI_VERSION = "1.0"
 EXPORT_ORGANIZATION = "Data Governance Office"
@@ -34,22 +34,42 @@ def _source_ref(c: Column) -> Column:
     return F.concat(F.lit("source_"), c.cast("string"))
 
 
+class Shredded:
+    """Semantic-model documents shredded into one table per section, stored once.
+
+    Bodies are parsed once per state of the document table; every import and
+    report reads the stored sections.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        key = table_fingerprint(spark, base_dir, ["semantic_docs"])
+        out = job_dir(spark, "semantic_documents", key)
+        parsed = X.semantic_models(_t(spark, base_dir, "semantic_docs")).drop("body")
+        models = write_snapshot(parsed, f"{out}/parsed")
+        self.documents = write_snapshot(models.select("doc_id", "received_at", "valid"), f"{out}/documents")
+        self.corrupt = write_snapshot(X.corrupt_documents(models), f"{out}/corrupt_documents")
+        self.sources = write_snapshot(X.sources(models), f"{out}/data_sources")
+        self.metrics = write_snapshot(X.metrics(models), f"{out}/metrics")
+        self.mappings = write_snapshot(X.mappings(models), f"{out}/semantic_mappings")
+        self.lineage = write_snapshot(X.lineage(models), f"{out}/lineage")
+
+
 def read_semantic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per mapping of every valid semantic-model document, with defaults filled."""
-    models = X.semantic_models(_t(spark, base_dir, "semantic_docs"))
-    out_dir = job_dir(spark, "read_semantic_documents", base_dir)
-    write_snapshot(X.sources(models), f"{out_dir}/data_sources")
-    write_snapshot(X.metrics(models), f"{out_dir}/metrics")
-    write_snapshot(X.corrupt_documents(models), f"{out_dir}/corrupt_documents")
-    return X.mappings(models).select(
+    """One row per mapping of every valid semantic-model document, with defaults filled.
+
+    The data_sources, metrics and lineage sections and the list of corrupt
+    documents are stored as their own tables alongside.
+    """
+    docs = Shredded(spark, base_dir)
+    return docs.mappings.select(
         "doc_id", "position", "metric_id", "source_id", "definition_type", "local_name", "local_formula",
         "filters", "mapping_keys", "is_consistent",
     )
 
 
-def new_systems(models: DataFrame, systems: DataFrame) -> DataFrame:
+def new_systems(doc_sources: DataFrame, systems: DataFrame) -> DataFrame:
     """Systems named in documents but unknown to the catalog; the first naming document creates."""
-    named = X.sources(models).where(F.col("name").isNotNull())
+    named = doc_sources.where(F.col("name").isNotNull())
     known = systems.select(F.col("name").alias("_known")).distinct()
     unknown = named.join(known, F.col("name") == F.col("_known"), "left_anti")
     first = unknown.groupBy("name").agg(
@@ -66,7 +86,7 @@ def new_systems(models: DataFrame, systems: DataFrame) -> DataFrame:
 def import_new_systems(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create catalog systems for unknown names in uploaded documents; write a new snapshot."""
     systems = _t(spark, base_dir, "data_systems")
-    created = new_systems(X.semantic_models(_t(spark, base_dir, "semantic_docs")), systems)
+    created = new_systems(Shredded(spark, base_dir).sources, systems)
     max_id = systems.agg(F.max("system_id")).first()[0] or 0
     numbered = dense_numbers(created, ["name"], int(max_id) + 1, "system_id")
     now = F.current_timestamp()
@@ -79,18 +99,18 @@ def import_new_systems(spark: SparkSession, base_dir: str) -> DataFrame:
     return created
 
 
-def _resolved_mappings(models: DataFrame, systems: DataFrame, catalog: DataFrame) -> DataFrame:
+def _resolved_mappings(docs: Shredded, systems: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mappings with their resolved system id and whether their metric is known by then."""
-    maps = X.mappings(models)
+    maps = docs.mappings
     doc_sources = (
-        X.sources(models)
+        docs.sources
         .groupBy(F.col("doc_id").alias("_sd"), F.col("id").alias("_sid"))
         .agg(F.max_by("name", "position").alias("_sname"))
     )
     by_name = systems.groupBy(F.col("name").alias("_cname")).agg(
         F.min_by("system_id", F.struct("created_at", "system_id")).alias("system_id")
     )
-    met = X.metrics(models).where(F.col("id").isNotNull())
+    met = docs.metrics.where(F.col("id").isNotNull())
     first_seen = met.groupBy(F.col("id").alias("_mid")).agg(F.min(F.struct("received_at", "doc_id")).alias("_first"))
     in_catalog = catalog.select(F.col("name").alias("_cat")).distinct()
     j = (
@@ -111,11 +131,10 @@ def _resolved_mappings(models: DataFrame, systems: DataFrame, catalog: DataFrame
 
 def import_semantic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Import semantic-model documents: per-document counts, plus new catalog and definitions snapshots."""
-    docs = _t(spark, base_dir, "semantic_docs")
+    docs = Shredded(spark, base_dir)
     systems = _t(spark, base_dir, "data_systems")
     catalog = _t(spark, base_dir, "metric_catalog")
-    models = X.semantic_models(docs)
-    met = X.metrics(models).where(F.col("id").isNotNull())
+    met = docs.metrics.where(F.col("id").isNotNull())
     in_catalog = catalog.select(F.col("name").alias("_cat")).distinct()
     first_entry = met.groupBy(F.col("id").alias("_fid")).agg(F.min(X.doc_order()).alias("_first"))
     flagged = (
@@ -127,13 +146,13 @@ def import_semantic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if("created").alias("metrics_created"),
         F.count_if(~F.col("created")).alias("metrics_updated"),
     )
-    resolved = _resolved_mappings(models, systems, catalog)
+    resolved = _resolved_mappings(docs, systems, catalog)
     map_counts = resolved.groupBy(F.col("doc_id").alias("_pd")).agg(
         F.count_if(F.col("error").isNull()).alias("mappings_written"),
         F.count_if(F.col("error").isNotNull()).alias("error_count"),
     )
     per_doc = (
-        models.select("doc_id", "valid")
+        docs.documents.select("doc_id", "valid")
         .join(metric_counts, F.col("doc_id") == F.col("_md"), "left")
         .join(map_counts, F.col("doc_id") == F.col("_pd"), "left")
     )
@@ -152,7 +171,7 @@ def import_semantic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     out_dir = job_dir(spark, "import_semantic_documents", base_dir)
     errors = resolved.where(F.col("error").isNotNull()).select("doc_id", "position", "error").unionByName(
-        X.corrupt_documents(models).select("doc_id", F.lit(None).cast("int").alias("position"), F.col("reason").alias("error"))
+        docs.corrupt.select("doc_id", F.lit(None).cast("int").alias("position"), F.col("reason").alias("error"))
     )
     write_snapshot(errors, f"{out_dir}/errors")
     new_catalog = write_snapshot(_upserted_catalog(catalog, met), f"{out_dir}/metric_catalog")
