@@ -428,3 +428,40 @@ def sources_compared(active_metrics: DataFrame, log: DataFrame) -> DataFrame:
     return active_metrics.select("metric_id").join(per, "metric_id", "left").select(
         "metric_id", F.coalesce(F.col("source_ids"), F.array().cast("array<bigint>")).alias("source_ids")
     )
+
+
+def system_divergence_ranking(prep: DataFrame, log: DataFrame) -> DataFrame:
+    """Per system: its definitions, how many of them are blamed by a finding, and findings by type.
+
+    A definition is blamed when its system is the second side of a finding of
+    its metric (the governance standard is the first side of canonical
+    findings). Systems are ranked by blamed definitions, then by findings.
+    """
+    defs = prep.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("definitions"),
+        F.first("system_name", ignorenulls=True).alias("system_name"),
+    )
+    blamed = log.groupBy(F.col("source_b_id").alias("source_id")).agg(
+        F.count_distinct("metric_id").alias("blamed_definitions"),
+        F.count(F.lit(1)).alias("findings"),
+        *[F.count_if(F.col("divergence_type") == t).alias(f"{t}_findings") for t in ("formula", "naming", "filter", "column_mapping")],
+        F.count_if(F.col("severity") == "critical").alias("critical_findings"),
+    )
+    j = defs.join(blamed, "source_id", "left").fillna(
+        0, ["blamed_definitions", "findings", "formula_findings", "naming_findings", "filter_findings", "column_mapping_findings", "critical_findings"]
+    )
+    w = Window.orderBy(F.col("blamed_definitions").desc(), F.col("findings").desc(), F.col("source_id"))
+    return j.select(
+        "source_id",
+        "system_name",
+        F.col("definitions").cast("long"),
+        F.col("blamed_definitions").cast("long"),
+        F.round(F.lit(100.0) * F.col("blamed_definitions") / F.col("definitions"), 2).alias("blamed_percentage"),
+        F.col("findings").cast("long"),
+        F.col("critical_findings").cast("long"),
+        F.col("formula_findings").cast("long"),
+        F.col("naming_findings").cast("long"),
+        F.col("filter_findings").cast("long"),
+        F.col("column_mapping_findings").cast("long"),
+        F.row_number().over(w).cast("int").alias("rank"),
+    )

@@ -29,7 +29,7 @@ SEGMENTS = ("gold", "silver", "bronze", "platinum")
 COUNTRY_PATTERN = "[A-Z]{2}$"
 EMAIL_PATTERN = "[^@ ]+@[^@ ]+$"
 
-# Reference time and freshness limit of the timeliness dimension.
+# Scoring time and freshness limit of the timeliness dimension.
 AS_OF = "2025-01-01T00:00:00Z"
 MAX_AGE_DAYS = 90
 

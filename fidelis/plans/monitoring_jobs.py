@@ -261,7 +261,7 @@ def trust_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trust_trailing_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean overall trust score per system over the 30 days up to the reference time."""
+    """Mean overall trust score per system over the 30 days up to the scoring time."""
     return M.trailing_average(_t(spark, base_dir, "trust_history"), AS_OF, TRAILING_DAYS)
 
 

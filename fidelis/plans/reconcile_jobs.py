@@ -243,3 +243,9 @@ def reconciliation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "partial").alias("partial_metrics"),
         F.coalesce(F.sum(F.size("divergences")), F.lit(0)).cast("long").alias("total_findings"),
     )
+
+
+def system_divergence_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Systems ranked by how many of their active-metric definitions the findings blame."""
+    prep, log = _log(spark, base_dir)
+    return RC.system_divergence_ranking(prep, log)

@@ -203,7 +203,7 @@ def policy_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four measurable default data-quality policies per system, level error.
 
     completeness > 95, no nulls in the critical fields (customer_id, revenue),
-    duplicates < 1% and cross-system revenue agreement with the reference
+    duplicates < 1% and cross-system revenue agreement with the baseline
     system > 98%. One aggregate, one key aggregate and one pre-aggregated
     revenue comparison per system.
     """
@@ -220,7 +220,7 @@ def policy_gate(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy(R.SYSTEM)
         .agg(F.sum(F.when(F.col("c") > 1, F.col("c")).otherwise(0)).alias("dup"))
     )
-    cross = agreement_with_reference(records, R.LEFT_SYSTEM, R.TOLERANCE)
+    cross = agreement_with_baseline(records, R.LEFT_SYSTEM, R.TOLERANCE)
     completeness = sum((pct(F.col(f"p{i}"), F.col("n")) for i in range(len(cols))), F.lit(0.0)) / F.lit(
         float(len(cols))
     )
@@ -238,16 +238,16 @@ def policy_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(R.SYSTEM, "rule", F.col("value").cast("double").alias("value"), "passed", F.lit("error").alias("level"))
 
 
-def agreement_with_reference(records: DataFrame, reference: int, tolerance: float) -> DataFrame:
-    """Per system: percent of rows joined to the reference system whose revenues agree.
+def agreement_with_baseline(records: DataFrame, baseline: int, tolerance: float) -> DataFrame:
+    """Per system: percent of rows joined to the baseline system whose revenues agree.
 
     Joined rows are counted from per-key counts, agreeing pairs from per
     (key, revenue bucket) counts, so the many-to-many join is never built.
-    Null for the reference system itself and for an empty join.
+    Null for the baseline system itself and for an empty join.
     """
     x = records.select(R.SYSTEM, R.KEY, clean(records, "revenue").alias("rev"))
-    ref = x.where(F.col(R.SYSTEM) == reference)
-    others = x.where(F.col(R.SYSTEM) != reference)
+    ref = x.where(F.col(R.SYSTEM) == baseline)
+    others = x.where(F.col(R.SYSTEM) != baseline)
     rk = ref.groupBy(R.KEY).agg(F.count(F.lit(1)).alias("rc")).withColumnRenamed(R.KEY, "_rk")
     lk = others.groupBy(R.SYSTEM, R.KEY).agg(F.count(F.lit(1)).alias("lc"))
     joined = (

@@ -199,3 +199,19 @@ def test_normalization_rules(spark):
         assert r.got == r.want
     for f, _ in cases:
         assert norm(f) == _ or f is None
+
+
+def test_system_divergence_ranking_matches_model(spark, sf0001, expected):
+    blamed = defaultdict(set)
+    findings = defaultdict(int)
+    for mid, e in expected.items():
+        for f in e["log"]:
+            blamed[f[3]].add(mid)
+            findings[f[3]] += 1
+    rows = J.system_divergence_ranking(spark, sf0001).collect()
+    for r in rows:
+        assert r.blamed_definitions == len(blamed.get(r.source_id, ()))
+        assert r.findings == findings.get(r.source_id, 0)
+    ranked = sorted(rows, key=lambda r: r.rank)
+    keys = [(-r.blamed_definitions, -r.findings, r.source_id) for r in ranked]
+    assert keys == sorted(keys)
