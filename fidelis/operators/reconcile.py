@@ -228,6 +228,10 @@ def divergence_log(prep: DataFrame) -> DataFrame:
                     F.lit("formula").alias("divergence_type"),
                     formula_severity(sim).alias("severity"),
                     F.lit(0).alias("_kind"),
+                    sim.alias("similarity"),
+                    F.lit(None).cast("array<string>").alias("difference"),
+                    F.lit(None).cast("array<string>").alias("only_in_a"),
+                    F.lit(None).cast("array<string>").alias("only_in_b"),
                     F.format_string(
                         "%s formula differs from the governance standard (similarity %.2f)", system, sim
                     ).alias("detail"),
@@ -242,6 +246,10 @@ def divergence_log(prep: DataFrame) -> DataFrame:
                     F.lit("naming").alias("divergence_type"),
                     F.lit("medium").alias("severity"),
                     F.lit(1).alias("_kind"),
+                    F.lit(None).cast("double").alias("similarity"),
+                    F.lit(None).cast("array<string>").alias("difference"),
+                    F.lit(None).cast("array<string>").alias("only_in_a"),
+                    F.lit(None).cast("array<string>").alias("only_in_b"),
                     F.format_string(
                         "%s calls the metric '%s' instead of '%s'", system, F.col("local_name"), F.col("metric_name")
                     ).alias("detail"),
@@ -279,6 +287,10 @@ def divergence_log(prep: DataFrame) -> DataFrame:
                     F.lit("formula").alias("divergence_type"),
                     formula_severity(sim).alias("severity"),
                     F.lit(0).alias("_kind"),
+                    sim.alias("similarity"),
+                    F.lit(None).cast("array<string>").alias("difference"),
+                    F.lit(None).cast("array<string>").alias("only_in_a"),
+                    F.lit(None).cast("array<string>").alias("only_in_b"),
                     F.format_string("%s and %s use different formulas (similarity %.2f)", a, b, sim).alias("detail"),
                     F.format_string("Agree on one formula between %s and %s", a, b).alias("recommendation"),
                 ),
@@ -289,6 +301,10 @@ def divergence_log(prep: DataFrame) -> DataFrame:
                     F.lit("filter").alias("divergence_type"),
                     F.lit("high").alias("severity"),
                     F.lit(1).alias("_kind"),
+                    F.lit(None).cast("double").alias("similarity"),
+                    filter_diff.alias("difference"),
+                    F.lit(None).cast("array<string>").alias("only_in_a"),
+                    F.lit(None).cast("array<string>").alias("only_in_b"),
                     F.format_string(
                         "%s and %s apply different filters: %s", a, b, F.array_join(filter_diff, ", ")
                     ).alias("detail"),
@@ -301,6 +317,10 @@ def divergence_log(prep: DataFrame) -> DataFrame:
                     F.lit("column_mapping").alias("divergence_type"),
                     F.lit("medium").alias("severity"),
                     F.lit(2).alias("_kind"),
+                    F.lit(None).cast("double").alias("similarity"),
+                    F.lit(None).cast("array<string>").alias("difference"),
+                    F.array_sort(F.array_except(ka, kb)).alias("only_in_a"),
+                    F.array_sort(F.array_except(kb, ka)).alias("only_in_b"),
                     F.format_string(
                         "%s and %s map different canonical columns (only in %s: %s; only in %s: %s)",
                         a, b, a, F.array_join(F.array_sort(F.array_except(ka, kb)), ", "),

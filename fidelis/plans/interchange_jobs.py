@@ -34,6 +34,10 @@ def _source_ref(c: Column) -> Column:
     return F.concat(F.lit("source_"), c.cast("string"))
 
 
+# Bumped whenever the stored document sections change shape or meaning.
+SHRED_LAYOUT = "semantic-documents-1"
+
+
 class Shredded:
     """Semantic-model documents shredded into one table per section, stored once.
 
@@ -43,7 +47,7 @@ class Shredded:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         key = table_fingerprint(spark, base_dir, ["semantic_docs"])
-        out = job_dir(spark, "semantic_documents", key)
+        out = job_dir(spark, "semantic_documents", SHRED_LAYOUT, key)
         parsed = X.semantic_models(_t(spark, base_dir, "semantic_docs")).drop("body")
         models = write_snapshot(parsed, f"{out}/parsed")
         self.documents = write_snapshot(models.select("doc_id", "received_at", "valid"), f"{out}/documents")

@@ -88,34 +88,33 @@ def definition_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _pair_cols() -> list:
-    return [
-        "metric_id",
-        F.col("a_definition_id").alias("definition_a"), F.col("b_definition_id").alias("definition_b"),
-        F.col("a_source_id").alias("source_a_id"), F.col("b_source_id").alias("source_b_id"),
-        "divergence_type", "severity",
-    ]
+def _pair_findings(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """Pairwise findings of one kind, read from the stored reconciliation run."""
+    _, log = _log(spark, base_dir)
+    return log.where((F.col("_stage") == 1) & (F.col("divergence_type") == kind)).select(
+        "metric_id", "definition_a", "definition_b", "source_a_id", "source_b_id", "divergence_type", "severity",
+        "similarity", "difference", "only_in_a", "only_in_b",
+    )
 
 
 def pairwise_formula_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of systems whose local formulas for one active metric diverge."""
-    pairs = RC.definition_pairs(_prep(spark, base_dir, True))
-    return RC.pairwise_formula_findings(pairs).select(*_pair_cols(), "similarity")
+    return _pair_findings(spark, base_dir, "formula").drop("difference", "only_in_a", "only_in_b")
 
 
 def filter_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of definitions of one active metric with different non-empty filter sets."""
-    pairs = RC.definition_pairs(_prep(spark, base_dir, True))
-    return RC.filter_findings(pairs).select(*_pair_cols(), "difference")
+    return _pair_findings(spark, base_dir, "filter").drop("similarity", "only_in_a", "only_in_b")
 
 
 def column_mapping_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of definitions of one active metric mapping different canonical columns."""
-    pairs = RC.definition_pairs(_prep(spark, base_dir, True))
-    return RC.column_mapping_findings(pairs).select(*_pair_cols(), "only_in_a", "only_in_b")
+    return _pair_findings(spark, base_dir, "column_mapping").drop("similarity", "difference")
 
 
 RECONCILIATION_INPUTS = ["metric_definitions", "metric_catalog", "data_systems"]
+# Bumped whenever the stored definitions or findings change shape or meaning.
+RUN_LAYOUT = "reconciliation-run-2"
 
 
 def reconciliation_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +125,7 @@ def reconciliation_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
     recomputing, and a changed input table starts a new run.
     """
     key = table_fingerprint(spark, base_dir, RECONCILIATION_INPUTS)
-    run_dir = job_dir(spark, "reconciliation_run", key)
+    run_dir = job_dir(spark, "reconciliation_run", RUN_LAYOUT, key)
     prep = write_snapshot(_prep(spark, base_dir, True), f"{run_dir}/definitions")
     log = write_snapshot(RC.divergence_log(prep), f"{run_dir}/findings")
     return prep, log
