@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.operators import catalog as C
-from fidelis.session import job_dir
+from fidelis.session import output_dir
 from fidelis.sources.documents import write_document
 from fidelis.sources.tables import read_table, write_snapshot
 
 SEARCH_TERM = "account"
+CASCADE_TABLES = ["data_systems", "metric_definitions", "flow_requests", "quality_runs", "trust_history"]
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -93,7 +94,7 @@ def catalog_cascade_delete(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "trust_history"),
         ~F.col("is_active"),
     )
-    out_dir = job_dir(spark, "catalog_cascade_delete", base_dir)
+    out_dir = output_dir(spark, "catalog_cascade_delete", base_dir, CASCADE_TABLES)
     rows = []
     for name, (kept, before) in tables.items():
         stored = write_snapshot(kept, f"{out_dir}/{name}")
@@ -124,7 +125,7 @@ def apply_metric_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply bulk metric changes; write the catalog, definitions and flows as new snapshots."""
     catalog = _t(spark, base_dir, "metric_catalog")
     changes = _t(spark, base_dir, "metric_changes")
-    out_dir = job_dir(spark, "apply_metric_changes", base_dir)
+    out_dir = output_dir(spark, "apply_metric_changes", base_dir, ["metric_catalog", "metric_changes", "metric_definitions", "flow_requests"])
     final = write_snapshot(C.apply_metric_changes(catalog, changes), f"{out_dir}/metric_catalog")
     survivors = final.select(F.col("metric_id").alias("_keep"))
     gone = catalog.select(F.col("metric_id").alias("_gone")).join(
@@ -181,7 +182,7 @@ def export_governance_dictionary(spark: SparkSession, base_dir: str) -> DataFram
         [(n, d, r, lvl) for n, d, r, lvl in C.DEFAULT_POLICIES],
         "name string, description string, rules array<string>, enforcement_level string",
     )
-    out_dir = job_dir(spark, "export_governance_dictionary", base_dir)
+    out_dir = output_dir(spark, "export_governance_dictionary", base_dir, ["metric_catalog", "metric_definitions", "data_systems", "asset_edges"])
     write_document(
         {"metrics": (entries, "name"), "assets": (assets, "name"), "policies": (policies, "name")},
         {"exported_at": exported_at},

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fidelis.functions.ids import dense_numbers
 from fidelis.operators import lineage as L
-from fidelis.session import job_dir
+from fidelis.session import job_dir, output_dir
 from fidelis.sources import interchange as X
 from fidelis.sources.documents import write_document
 from fidelis.sources.tables import read_table, table_fingerprint, write_snapshot
@@ -98,7 +98,7 @@ def import_new_systems(spark: SparkSession, base_dir: str) -> DataFrame:
         "system_id", "name", "source_type", F.lit("").alias("connector"), "description",
         F.lit(True).alias("is_active"), now.alias("created_at"), now.alias("updated_at"),
     )
-    out_dir = job_dir(spark, "import_new_systems", base_dir)
+    out_dir = output_dir(spark, "import_new_systems", base_dir, ["semantic_docs", "data_systems"])
     write_snapshot(systems.unionByName(rows.select(*systems.columns)), f"{out_dir}/data_systems")
     return created
 
@@ -173,7 +173,7 @@ def import_semantic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         counted("mappings_written"),
         counted("error_count"),
     )
-    out_dir = job_dir(spark, "import_semantic_documents", base_dir)
+    out_dir = output_dir(spark, "import_semantic_documents", base_dir, ["semantic_docs", "data_systems", "metric_catalog", "metric_definitions"])
     errors = resolved.where(F.col("error").isNotNull()).select("doc_id", "position", "error").unionByName(
         docs.corrupt.select("doc_id", F.lit(None).cast("int").alias("position"), F.col("reason").alias("error"))
     )
@@ -313,7 +313,7 @@ def export_semantic_model(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "metric_catalog"), _t(spark, base_dir, "data_systems"),
         _t(spark, base_dir, "metric_definitions"), _t(spark, base_dir, "flow_requests"),
     )
-    out_dir = job_dir(spark, "export_semantic_model", base_dir)
+    out_dir = output_dir(spark, "export_semantic_model", base_dir, ["metric_catalog", "data_systems", "metric_definitions", "flow_requests"])
     counts = write_document(
         {k: (v, None) for k, v in sections.items()},
         {
@@ -333,7 +333,7 @@ def import_dictionary_documents(spark: SparkSession, base_dir: str) -> DataFrame
     accepted = entries.where(F.col("reason").isNull())
     fields = ["description", "calculation", "data_type", "business_owner", "technical_owner", "source_systems", "update_frequency", "tags", "doc_id"]
     final = accepted.groupBy("name").agg(F.max_by(F.struct(*fields), X.doc_order()).alias("e"))
-    out_dir = job_dir(spark, "import_dictionary_documents", base_dir)
+    out_dir = output_dir(spark, "import_dictionary_documents", base_dir, ["semantic_docs"])
     rejected = entries.where(F.col("reason").isNotNull()).select("doc_id", "position", "name", "reason").unionByName(
         X.corrupt_documents(parsed).select(
             "doc_id", F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("name"), "reason"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fidelis.operators import lineage as L
 from fidelis.operators import monitoring as M
 from fidelis.operators import reconcile as RC
-from fidelis.session import job_dir, shared_dir
+from fidelis.session import output_dir, shared_dir
 from fidelis.sources.tables import read_table, write_snapshot
 
 # Trust levels whose systems make everything they feed suspect.
@@ -42,7 +42,7 @@ def lineage_edge_transformations(spark: SparkSession, base_dir: str) -> DataFram
 def upsert_system_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current system-to-system flows folded from the flow requests, written as a new snapshot."""
     flows = L.current_flows(read_table(spark, base_dir, "flow_requests"))
-    return write_snapshot(flows, f"{job_dir(spark, 'upsert_system_flows', base_dir)}/flows")
+    return write_snapshot(flows, f"{output_dir(spark, 'upsert_system_flows', base_dir, ['flow_requests'])}/flows")
 
 
 def lineage_flow_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

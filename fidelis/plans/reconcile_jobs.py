@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import ts_lit
 from fidelis.functions.text import normalize_formula
 from fidelis.operators import reconcile as RC
-from fidelis.session import job_dir
+from fidelis.session import job_dir, output_dir
 from fidelis.sources.tables import (
     append_history,
     read_table,
@@ -187,7 +187,7 @@ def refresh_consistency_flags(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(is_active, F.col("_s").isNull()).otherwise(F.col("is_consistent")).alias("is_consistent"),
         F.when(is_active, ts_lit(RUN_AT)).otherwise(F.col("last_verified")).alias("last_verified"),
     ).select(*defs.columns)
-    stored = write_snapshot(refreshed, f"{job_dir(spark, 'refresh_consistency_flags', base_dir)}/metric_definitions")
+    stored = write_snapshot(refreshed, f"{output_dir(spark, 'refresh_consistency_flags', base_dir, RECONCILIATION_INPUTS)}/metric_definitions")
     return stored.select("definition_id", "is_consistent", "last_verified")
 
 
@@ -224,7 +224,7 @@ def reconciliation_run_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return append_history(
         _run_records(spark, base_dir),
-        job_dir(spark, "reconciliation_history", base_dir),
+        output_dir(spark, "reconciliation_history", base_dir, RECONCILIATION_INPUTS),
         run_key(RUN_AT),
         run_partition(RUN_AT),
     )

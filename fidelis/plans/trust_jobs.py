@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import round2, ts_lit, utc_date
 from fidelis.operators import trust as T
 from fidelis.plans import customer_rules as R
-from fidelis.session import job_dir
+from fidelis.session import output_dir
 from fidelis.sources.tables import append_history, read_table, run_key, run_partition
 
 
@@ -51,7 +51,7 @@ def score_source_trust(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = T.trust_score(_records(spark, base_dir), [R.SYSTEM], cfg)
     history = trust_history_rows(scores, R.AS_OF, T.validate_weights(cfg.weights))
     stored = append_history(
-        history, f"{job_dir(spark, 'trust_history', base_dir)}", run_key(R.AS_OF), run_partition(R.AS_OF)
+        history, output_dir(spark, 'trust_history', base_dir, ['customer_records']), run_key(R.AS_OF), run_partition(R.AS_OF)
     )
     return stored.select(
         "source_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import clean, count_where, pct, present, ts_lit
 from fidelis.operators import validation as V
 from fidelis.plans import customer_rules as R
-from fidelis.session import job_dir, materialize
+from fidelis.session import materialize, output_dir
 from fidelis.sources.tables import append_history, read_table, run_key, run_partition
 
 REQUIRED_WITH_TIER = R.REQUIRED_COLUMNS + ["loyalty_tier"]
@@ -59,7 +59,7 @@ def validate_source_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     Per-rule results, per-column details and the run summaries are stored in
     the validation history; the stored summaries are returned.
     """
-    stored = record_validation_runs(spark, base_dir, job_dir(spark, "validation_history", base_dir), R.AS_OF)
+    stored = record_validation_runs(spark, base_dir, output_dir(spark, "validation_history", base_dir, ["customer_records"]), R.AS_OF)
     return stored.select(
         "source_id", "total_rules", "passed_rules", "failed_rules", "quality_score", "graded_score", "passed"
     )

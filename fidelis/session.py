@@ -47,11 +47,28 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, so reruns resume in place."""
-    digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    """A stable folder for one job over given inputs, so reruns resume in place.
+
+    The key includes the library version, so stored results of an older
+    version are never mistaken for current ones.
+    """
+    from fidelis import __version__
+
+    digest = hashlib.sha1("\x00".join((__version__,) + inputs).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/fidelis/{job}/{digest}"
 
 
+def output_dir(spark: SparkSession, job: str, base_dir: str, tables: list[str]) -> str:
+    """Folder for one job's stored results, keyed by the current contents of the tables it reads.
+
+    Rewriting any input table, or a new library version, starts a new folder;
+    a rerun over unchanged inputs finds its finished results.
+    """
+    from fidelis.sources.tables import table_fingerprint
+
+    return job_dir(spark, job, table_fingerprint(spark, base_dir, tables))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back with a short plan.
 
