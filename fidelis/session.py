@@ -34,10 +34,18 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8) -> SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, or a local one if unset."""
+    """The shared work folder: ``spark.checkpoint.dir``.
+
+    Only a local session may fall back to a fresh temporary folder; on a
+    cluster every executor must see the same folder, so it must be set.
+    """
     global _local_dir
     path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
+            )
         if _local_dir is None:
             _local_dir = tempfile.mkdtemp(prefix="fidelis-")
         path = _local_dir
