@@ -327,10 +327,32 @@ def trust_issues() -> Column:
     )
 
 
-def trust_score(df: DataFrame, by: list[str], config: TrustConfig) -> DataFrame:
-    """Full trust score per group: six rounded dimensions, overall, level and issues."""
+def accuracy_from_checks(checks: DataFrame, by: list[str]) -> DataFrame:
+    """Accuracy per group from validation results: 100 * passed checks / checks.
+
+    ``checks`` holds the group columns and a boolean ``passed`` per check.
+    """
+    agg = checks.groupBy(*by).agg(
+        F.count_if(F.col("passed")).alias("_passed"), F.count(F.lit(1)).alias("_total")
+    )
+    return agg.select(*by, F.coalesce(pct(F.col("_passed"), F.col("_total")), F.lit(0.0)).alias("accuracy"))
+
+
+def trust_score(
+    df: DataFrame, by: list[str], config: TrustConfig, checks: DataFrame | None = None
+) -> DataFrame:
+    """Full trust score per group: six rounded dimensions, overall, level and issues.
+
+    With ``checks`` (validation results per group), accuracy is the share of
+    passed checks instead of the range measure.
+    """
     weights = validate_weights(config.weights)
     m = group_measures(df, by, config).drop("duplicate_rows")
+    if checks is not None:
+        acc = accuracy_from_checks(checks, by).withColumnRenamed("accuracy", "_checked")
+        m = (null_safe_join(m, acc, by) if by else merge_one_row(m, acc)).withColumn(
+            "accuracy", F.coalesce(F.col("_checked"), F.col("accuracy"))
+        ).drop("_checked")
     overall = overall_score(weights)
     return m.select(
         *by,
