@@ -53,14 +53,6 @@ def pct(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
 
 
-def mean_of(cols: list[Column]) -> Column:
-    """Arithmetic mean of a fixed list of non-null columns."""
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    return total / F.lit(float(len(cols)))
-
-
 def mean_of_present(cols: list[Column], default: float) -> Column:
     """Mean of the non-null columns of the list; ``default`` when all are null."""
     arr = F.filter(F.array(*[c.cast("double") for c in cols]), lambda x: x.isNotNull())
@@ -92,13 +84,6 @@ def utc_date(c: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour_start(c: Column) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    return F.timestamp_micros(
-        F.floor(F.unix_micros(c) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
-    )
-
-
 def age_days(c: Column, as_of: str | _dt.datetime) -> Column:
     """Whole days elapsed from ``c`` to ``as_of``, floored; negative in the future."""
     return F.floor((F.lit(ts_micros(as_of)) - F.unix_micros(c)) / F.lit(MICROS_PER_DAY))

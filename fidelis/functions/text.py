@@ -49,11 +49,6 @@ def name_key(c: Column) -> Column:
     return F.replace(F.lower(c), F.lit("_"), F.lit(""))
 
 
-def gestalt_ratio_py(a: str, b: str) -> float:
-    """Ratcliff/Obershelp ratio of ``a`` against ``b`` (argument order matters)."""
-    return difflib.SequenceMatcher(None, a, b).ratio()
-
-
 @pandas_udf(DoubleType())
 def gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     """Vectorised over Arrow batches: ratio of each (a, b) pair; both empty gives 1."""

@@ -31,12 +31,6 @@ GOVERNANCE_STANDARD = "Governance Standard"
 SIMILARITY_THRESHOLD = 0.85
 CRITICAL_SIMILARITY = 0.5
 
-# Order of finding kinds within a definition and within a pair.
-CANONICAL_KINDS = ("formula", "naming")
-PAIR_KINDS = ("formula", "filter", "column_mapping")
-
-SEVERITY = {"naming": "medium", "filter": "high", "column_mapping": "medium"}
-
 # Advice kinds in the order they are listed.
 ADVICE_ORDER = ("critical", "formula", "naming", "filter", "column_mapping")
 ADVICE_MESSAGES = {
@@ -164,48 +158,14 @@ def definition_pairs(prep: DataFrame) -> DataFrame:
     return pairs.withColumn("seq", seq.cast("long"))
 
 
-def pairwise_formula_findings(pairs: DataFrame) -> DataFrame:
-    eligible = pairs.where(non_empty(F.col("a_local_formula")) & non_empty(F.col("b_local_formula")))
-    scored = with_similarity(eligible, "a_norm_local", "b_norm_local")
-    return scored.where(F.col("similarity") < SIMILARITY_THRESHOLD).select(
-        "*",
-        F.lit("formula").alias("divergence_type"),
-        formula_severity(F.col("similarity")).alias("severity"),
-    )
-
-
 def _set(c: Column) -> Column:
     return F.array_sort(F.array_distinct(c))
 
 
-def filter_findings(pairs: DataFrame) -> DataFrame:
-    fa, fb = _set(F.col("a_filters")), _set(F.col("b_filters"))
-    found = (F.size(fa) > 0) & (F.size(fb) > 0) & (fa != fb)
-    diff = F.array_sort(F.array_union(F.array_except(fa, fb), F.array_except(fb, fa)))
-    return pairs.where(found).select(
-        "*",
-        F.lit("filter").alias("divergence_type"),
-        F.lit("high").alias("severity"),
-        diff.alias("difference"),
-    )
-
-
 def _keys(c: Column) -> Column:
     return _set(F.transform(c, lambda x: x["canonical_column"]))
 
 
-def column_mapping_findings(pairs: DataFrame) -> DataFrame:
-    ka, kb = _keys(F.col("a_column_mapping")), _keys(F.col("b_column_mapping"))
-    found = (F.size(F.col("a_column_mapping")) > 0) & (F.size(F.col("b_column_mapping")) > 0) & (ka != kb)
-    return pairs.where(found).select(
-        "*",
-        F.lit("column_mapping").alias("divergence_type"),
-        F.lit("medium").alias("severity"),
-        F.array_sort(F.array_except(ka, kb)).alias("only_in_a"),
-        F.array_sort(F.array_except(kb, ka)).alias("only_in_b"),
-    )
-
-
 def divergence_log(prep: DataFrame) -> DataFrame:
     """All findings of the given definitions, ordered and numbered per metric.
 

@@ -138,12 +138,18 @@ def compared_sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 
 def compare_customer_systems(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mismatch counts per compared column between two systems' customers."""
+    """Mismatch counts per compared column between two systems' customers.
+
+    The counts are stored with the check, and the check itself is stored in
+    the validation history as rule ``cross_system_consistency`` (critical on
+    failure).
+    """
     left, right = compared_sides(spark, base_dir)
     m = V.cross_system_mismatches(
         left, right, R.KEY, R.COMPARED_NUMERIC, R.COMPARED_TEXT, R.TOLERANCE, weight="weight"
     )
-    return m.select(
+    out = output_dir(spark, "cross_system_checks", base_dir, ["customer_records"])
+    counts = m.select(
         "column_name",
         "joined_rows",
         "mismatches",
@@ -152,6 +158,14 @@ def compare_customer_systems(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("percentage"),
         (F.col("mismatches") == 0).alias("passed"),
     )
+    stored = append_history(counts, f"{out}/column_mismatches", run_key(R.AS_OF), run_partition(R.AS_OF))
+    rule = cross_system_rule(stored).select(
+        F.lit(R.LEFT_SYSTEM).cast("long").alias("left_source_id"),
+        F.lit(R.RIGHT_SYSTEM).cast("long").alias("right_source_id"),
+        "rule_name", "passed", "severity", ts_lit(R.AS_OF).alias("checked_at"),
+    )
+    append_history(rule, f"{out}/check_results", run_key(R.AS_OF), run_partition(R.AS_OF))
+    return stored
 
 
 def cross_system_rule(mismatches: DataFrame) -> DataFrame:

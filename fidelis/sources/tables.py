@@ -12,21 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "customer_records",
-    "extract_lines",
-    "data_systems",
-    "metric_catalog",
-    "metric_definitions",
-    "flow_requests",
-    "asset_edges",
-    "quality_runs",
-    "trust_history",
-    "metric_changes",
-    "semantic_docs",
-)
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -38,12 +23,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever file system the cluster uses."""
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def finished_attempt(spark: SparkSession, path: str) -> str | None:
     """The first finished ``attempt=...`` folder under ``path``, if any."""
     hpath, fs = _fs(spark, f"{path.rstrip('/')}/attempt=*/_SUCCESS")
