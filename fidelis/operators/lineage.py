@@ -146,3 +146,31 @@ def reachability(
             reach = reach.checkpoint(eager=True)
         frontier = new
     return reach
+
+
+def cyclic_core(
+    edges: DataFrame, src: str, dst: str, max_rounds: int = 10_000, cut_every: int = 3
+) -> DataFrame:
+    """The distinct edges that can lie on a directed cycle.
+
+    Repeatedly drops edges whose source has no incoming edge or whose target
+    has no outgoing edge; what remains holds every cycle, since each node of a
+    cycle has both. Each round is two semi joins on the shrinking edge set and
+    is checkpointed; rounds are bounded by the depth of the acyclic part.
+    """
+    e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).where(
+        F.col("_s").isNotNull() & F.col("_d").isNotNull()
+    ).distinct().checkpoint(eager=True)
+    size = e.count()
+    for i in range(1, max_rounds + 1):
+        has_in = e.select(F.col("_d").alias("_s")).distinct()
+        has_out = e.select(F.col("_s").alias("_d")).distinct()
+        e = e.join(has_in, "_s", "left_semi").join(has_out, "_d", "left_semi")
+        if i % cut_every == 0:
+            # Sizes only shrink: no change over a whole interval means a fixpoint.
+            e = e.checkpoint(eager=True)
+            new_size = e.count()
+            if new_size == size:
+                break
+            size = new_size
+    return e.select(F.col("_s").alias(src), F.col("_d").alias(dst))

@@ -59,9 +59,14 @@ def lineage_transitive_downstream(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def lineage_cycle_members(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assets on a directed cycle, with the length of the shortest cycle through each."""
+    """Assets on a directed cycle, with the length of the shortest cycle through each.
+
+    The search runs only on the cyclic core of the graph: every cycle lies in
+    it, and on mostly acyclic lineage it is a small part of all edges.
+    """
     shared_dir(spark)
-    reach = L.reachability(_edges(spark, base_dir), "source_asset", "target_asset")
+    core = L.cyclic_core(_edges(spark, base_dir), "source_asset", "target_asset")
+    reach = L.reachability(core, "source_asset", "target_asset")
     return reach.where(F.col("start") == F.col("reached")).select(
         F.col("start").alias("asset"), F.col("hops").cast("int").alias("cycle_length")
     )

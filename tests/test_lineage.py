@@ -64,3 +64,15 @@ def test_current_flows_fold(spark):
         "second", "hourly", False, [1, 2, 3], 2,
     )
     assert flows[(5, 5, "etl")].is_active is True
+
+
+def test_cyclic_core_keeps_exactly_the_cycles(spark):
+    e = edges(
+        spark,
+        [("in", "a", None), ("a", "b", None), ("b", "a", None), ("b", "out", None), ("out", "sink", None),
+         ("s", "s", None), ("x", "y", None), ("a", "b", None)],
+    )
+    core = {(r.source_asset, r.target_asset) for r in L.cyclic_core(e, "source_asset", "target_asset", cut_every=1).collect()}
+    assert core == {("a", "b"), ("b", "a"), ("s", "s")}
+    core3 = {(r.source_asset, r.target_asset) for r in L.cyclic_core(e, "source_asset", "target_asset").collect()}
+    assert core3 == core
