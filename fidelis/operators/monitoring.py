@@ -131,3 +131,47 @@ def trailing_average(history: DataFrame, as_of: str, days: int) -> DataFrame:
         F.count_if(inside).cast("long").alias("rows_in_window"),
         F.coalesce(F.avg(F.when(inside, F.col("overall_score"))), F.lit(0.0)).alias("average_score"),
     )
+
+
+def dimension_regressions(history: DataFrame, days: int, min_drop: float) -> DataFrame:
+    """Per source, dimensions whose latest value fell ``min_drop`` or more below their recent mean.
+
+    The recent mean covers the source's rows in the ``days`` before its latest
+    row (latest excluded). One partial aggregate finds each source's latest
+    row, one equi-join on the source brings it to the history rows, and one
+    aggregate averages the window; no per-source window over the history.
+    """
+    cols = list(TRUST_DIMENSION_COLUMNS.values())
+    latest = latest_by(history, ["source_id"], "calculated_at", "score_id", ["score_id", "calculated_at", *cols])
+    last = latest.select(
+        F.col("source_id").alias("_src"),
+        F.col("score_id").alias("latest_score_id"),
+        F.col("calculated_at").alias("latest_at"),
+        *[F.col(c).alias(f"_last_{c}") for c in cols],
+    )
+    t = F.unix_micros(F.col("calculated_at"))
+    end = F.unix_micros(F.col("latest_at"))
+    prior = (
+        history.join(last, F.col("source_id") == F.col("_src"))
+        .where((t >= end - F.lit(days * MICROS_PER_DAY)) & (F.col("score_id") != F.col("latest_score_id")) & (t <= end))
+        .groupBy("_src", "latest_score_id", "latest_at")
+        .agg(F.count(F.lit(1)).alias("prior_rows"), *[F.avg(c).alias(f"_avg_{c}") for c in cols])
+    )
+    j = last.join(prior, ["_src", "latest_score_id", "latest_at"])
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(d).alias("dimension"),
+                F.col(f"_last_{c}").alias("latest_score"),
+                F.col(f"_avg_{c}").alias("recent_mean"),
+            )
+            for d, c in TRUST_DIMENSION_COLUMNS.items()
+        ]
+    )
+    out = j.select(F.col("_src").alias("source_id"), "latest_score_id", "latest_at", "prior_rows", F.inline(items))
+    drop = F.col("recent_mean") - F.col("latest_score")
+    return out.where(drop >= F.lit(min_drop)).select(
+        "source_id", "dimension", "latest_score_id", "latest_at", "latest_score",
+        F.round("recent_mean", 2).alias("recent_mean"), F.round(drop, 2).alias("drop"),
+        F.col("prior_rows").cast("long"),
+    )

@@ -305,3 +305,13 @@ def approx_revenue_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
         "values_used",
         *[F.col("q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75", "p99"))],
     )
+
+
+# Look-back and minimum fall of the per-dimension regression report.
+REGRESSION_DAYS = 30
+REGRESSION_MIN_DROP = 10.0
+
+
+def trust_dimension_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimensions whose latest stored score is 10+ points below the system's previous 30-day mean."""
+    return M.dimension_regressions(_t(spark, base_dir, "trust_history"), REGRESSION_DAYS, REGRESSION_MIN_DROP)

@@ -109,3 +109,30 @@ def test_approx_quantiles_within_rank_tolerance(spark, request, base):
                 continue
             ranks = np.nonzero(v == got)[0] + 1
             assert any((q - 0.01) * n <= k <= (q + 0.01) * n for k in ranks), (r.source_id, q)
+
+
+@pytest.mark.parametrize("base", ["sf001", "odd_dir"])
+def test_dimension_regressions_match_pandas(spark, request, base):
+    folder = request.getfixturevalue(base)
+    th = pd.read_parquet(f"{folder}/trust_history.parquet")
+    dims = ["completeness", "accuracy", "consistency", "timeliness", "validity", "uniqueness"]
+    want = {}
+    for s, g in th.groupby("source_id"):
+        g = g.sort_values(["calculated_at", "score_id"])
+        last = g.iloc[-1]
+        lo = last.calculated_at - pd.Timedelta(days=30)
+        prior = g[(g.calculated_at >= lo) & (g.calculated_at <= last.calculated_at) & (g.score_id != last.score_id)]
+        if prior.empty:
+            continue
+        for d in dims:
+            mean = prior[f"{d}_score"].mean()
+            if mean - last[f"{d}_score"] >= 10:
+                want[(s, d)] = (int(last.score_id), round(mean - last[f"{d}_score"], 2), len(prior))
+    got = {
+        (r.source_id, r.dimension): (r.latest_score_id, r.drop, r.prior_rows)
+        for r in monitoring_jobs.trust_dimension_regressions(spark, folder).collect()
+    }
+    assert set(got) == set(want)
+    for k, (sid, drop, n) in want.items():
+        assert got[k][0] == sid and got[k][2] == n
+        assert got[k][1] == pytest.approx(drop, abs=0.011)
