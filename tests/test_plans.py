@@ -74,3 +74,33 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf001):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in final or "WindowGroupLimit" in physical(df)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        trust_jobs.grouped_trust_by_day,
+        trust_jobs.score_uniqueness,
+        validation_jobs.check_completeness,
+        validation_jobs.check_uniqueness,
+        validation_jobs.duplicate_samples,
+        validation_jobs.validation_report,
+        validation_jobs.policy_gate,
+        reconcile_jobs.metric_consistency_scores,
+        reconcile_jobs.definition_pairs,
+        reconcile_jobs.divergent_sources,
+        lineage_jobs.lineage_edge_transformations,
+        lineage_jobs.lineage_flow_metrics,
+        monitoring_jobs.latest_per_source,
+        monitoring_jobs.source_history,
+        monitoring_jobs.score_drop_alerts,
+        monitoring_jobs.trust_dimension_regressions,
+        monitoring_jobs.failed_rule_counts,
+        monitoring_jobs.daily_quality_trend,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_per_group_jobs_never_gather_into_one_partition(spark, sf001, job):
+    # Global totals may end in one partition after partial aggregation; per-group work never should.
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
