@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,8 +114,8 @@ def _runs_of(part: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
 def _repeated(bucket: pa.Table) -> pa.Table:
     """Runs of repeated windows among all runs of a bucket, as word ranges."""
     found = []
-    sent = pa.compute.is_valid(bucket["hashes"])
-    for known, rows in ((True, bucket.filter(pa.compute.invert(sent))), (False, bucket.filter(sent))):
+    sent = pc.is_valid(bucket["hashes"])
+    for known, rows in ((True, bucket.filter(pc.invert(sent))), (False, bucket.filter(sent))):
         if not len(rows):
             continue
         ids, keys, start, length = (

@@ -20,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -129,7 +130,7 @@ def _write_shards(folder: str, definition: str, end_id: int):
         system, path = _open(name)
         with system.open_output_stream(f"{path}.index.npz") as f:
             f.write(_index(ids, np.array(lengths, np.int64), encoder.dtype.itemsize))
-        line = [place, name, pa.compute.min(ids).as_py(), pa.compute.max(ids).as_py(), len(ids), sum(lengths)]
+        line = [place, name, pc.min(ids).as_py(), pc.max(ids).as_py(), len(ids), sum(lengths)]
         yield pa.RecordBatch.from_pylist([dict(zip(("place", "path", "first_id", "last_id", "n_docs", "n_ids"), line))],
                                          schema=pa.schema([("place", pa.int32()), ("path", pa.string()), ("first_id", pa.int64()),
                                                            ("last_id", pa.int64()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
