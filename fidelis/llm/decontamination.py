@@ -28,6 +28,7 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
 RADIUS = 15
 BITS = 64
+LENGTH_BITS = 32  # for the length of an item beside the place of a shingle
 # Items are sent to the tasks in blocks of about this many bytes of text.
 ITEM_BYTES = 16 << 20
 
@@ -87,22 +88,34 @@ class Items:
     known: np.ndarray
     weights: np.ndarray
     rare_weight: float
+    sizes_of: np.ndarray  # (place of a shingle in known) << LENGTH_BITS | length of an item that has it, sorted
     by_size: dict[int, tuple[np.ndarray, HammingIndex]]
 
     @classmethod
     def of(cls, table: pa.Table, radius: int = RADIUS) -> Items:
         """Items of fewer than five words say too little and are passed over."""
         hashes, begins = words.word_hashes(table["text"], fold_case=True)
-        ids, sets, prints = [], [], {}
+        ids, sets, sizes, prints = [], [], [], {}
         for item, a, b in zip(table["item_id"].to_pylist(), begins, begins[1:]):
             if b - a >= SHINGLE_WORDS:
                 mark = fingerprints(_bits_so_far(hashes[a:b]), np.zeros(1, int), int(b - a))[0]
                 prints.setdefault(int(b - a), []).append((len(ids), mark))
                 ids.append(item)
+                sizes.append(int(b - a))
                 sets.append(np.unique(words.window_hashes(hashes[a:b], SHINGLE_WORDS)))
         known, held = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
         index = {n: (np.array([i for i, _ in x]), HammingIndex(np.array([p for _, p in x], np.uint64), radius)) for n, x in prints.items()}
-        return cls(ids, sets, known, np.log1p(len(ids) / held), float(np.log1p(len(ids))), index)
+        holders = [np.searchsorted(known, own) << LENGTH_BITS | size for own, size in zip(sets, sizes)]
+        sizes_of = np.unique(np.concatenate([*holders, np.zeros(0, np.int64)]))
+        return cls(ids, sets, known, np.log1p(len(ids) / held), float(np.log1p(len(ids))), sizes_of, index)
+
+    def hits_by_size(self, hits: np.ndarray, shingles: np.ndarray) -> dict[int, np.ndarray]:
+        """Places of known shingles by the length of the items that have them."""
+        known = np.searchsorted(self.known, shingles[hits])
+        low, high = np.searchsorted(self.sizes_of, known << LENGTH_BITS), np.searchsorted(self.sizes_of, (known + 1) << LENGTH_BITS)
+        hit = np.repeat(hits, high - low)
+        size = self.sizes_of[np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - high, high - low)] & ((1 << LENGTH_BITS) - 1)
+        return {int(n): hit[size == n] for n in np.unique(size)}
 
     def weight(self, shingles: np.ndarray) -> float:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
@@ -120,13 +133,14 @@ class Items:
         """
         found: dict[int, tuple[float, int, int]] = {}
         so_far = _bits_so_far(hashes)
-        for size, (items, index) in self.by_size.items():
+        for size, near_hits in self.hits_by_size(hits, shingles).items():
+            items, index = self.by_size[size]
             last = len(hashes) - size
             if last < 0:
                 continue
             near = np.zeros(last + 2, np.int64)
-            np.add.at(near, np.clip(hits - size + SHINGLE_WORDS, 0, last + 1), 1)
-            np.add.at(near, np.minimum(hits + 1, last + 1), -1)
+            np.add.at(near, np.clip(near_hits - size + SHINGLE_WORDS, 0, last + 1), 1)
+            np.add.at(near, np.minimum(near_hits + 1, last + 1), -1)
             starts = np.flatnonzero(np.cumsum(near)[:-1] > 0)
             for at in range(0, len(starts), 4096):
                 part = starts[at : at + 4096]
