@@ -31,6 +31,8 @@ BANDS, BAND_VALUES = 32, 4
 PLACES = 1 << 20
 # Shingles compared in one task; larger groups are split into pairs of blocks.
 BLOCK_SHINGLES = 1_500_000
+# Text whose shingles a task holds at once.
+SLICE_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=1)
@@ -71,7 +73,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in words.slices(batch, "text"):
+        for part in words.slices(batch, "text", SLICE_BYTES):
             sets = list(shingle_sets(part["text"]))
             keys = iter(band_keys([s for s in sets if len(s)]).tolist())
             yield pa.RecordBatch.from_arrays(
@@ -87,7 +89,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in words.slices(batch, "text"):
+        for part in words.slices(batch, "text", SLICE_BYTES):
             sets = pa.array([s.tobytes() for s in shingle_sets(part["text"])], pa.binary())
             yield pa.RecordBatch.from_arrays([part["doc_id"], sets], ["node", "shingles"])
 

@@ -34,7 +34,7 @@ from fidelis.sources.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 # Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 SHARDS = "place int, path string, first_id long, last_id long, n_docs long, n_ids long"
 READ_BYTES = 16 << 20
 
