@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fidelis.session import materialize
+
 
 def dense_numbers(df: DataFrame, order_cols: list[str], start: F.Column | int, out: str = "row_number") -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_cols`` order without a single-task sort.
@@ -16,7 +18,8 @@ def dense_numbers(df: DataFrame, order_cols: list[str], start: F.Column | int, o
     ``start`` may be a column of a one-row DataFrame already joined in, or an int.
     """
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    # Stored once: a second run of the range partitioning may draw other bounds.
+    tagged = materialize(ranged.withColumn("_pid", F.spark_partition_id()))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))

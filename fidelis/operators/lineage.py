@@ -13,6 +13,8 @@ The number of rounds is the longest shortest path, not the graph size.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +111,6 @@ def reachability(
     src: str,
     dst: str,
     seeds: DataFrame | None = None,
-    max_rounds: int = 10_000,
     cut_every: int = 4,
 ) -> DataFrame:
     """All (start, reached, hops) with ``reached`` reachable from ``start`` in one or more edges.
@@ -131,7 +132,7 @@ def reachability(
     reach = reach.checkpoint(eager=True)
     frontier = reach
     rounds = 1
-    while rounds < max_rounds:
+    while True:
         step = (
             frontier.join(e, frontier["reached"] == e["_s"])
             .select("start", F.col("_d").alias("reached"), (F.col("hops") + 1).alias("hops"))
@@ -148,9 +149,7 @@ def reachability(
     return reach
 
 
-def cyclic_core(
-    edges: DataFrame, src: str, dst: str, max_rounds: int = 10_000, cut_every: int = 3
-) -> DataFrame:
+def cyclic_core(edges: DataFrame, src: str, dst: str, cut_every: int = 3) -> DataFrame:
     """The distinct edges that can lie on a directed cycle.
 
     Repeatedly drops edges whose source has no incoming edge or whose target
@@ -162,7 +161,7 @@ def cyclic_core(
         F.col("_s").isNotNull() & F.col("_d").isNotNull()
     ).distinct().checkpoint(eager=True)
     size = e.count()
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         has_in = e.select(F.col("_d").alias("_s")).distinct()
         has_out = e.select(F.col("_s").alias("_d")).distinct()
         e = e.join(has_in, "_s", "left_semi").join(has_out, "_d", "left_semi")

@@ -27,6 +27,7 @@ SEGMENTS = ("gold", "silver", "bronze", "platinum")
 
 # Business rules of the validity dimension.
 COUNTRY_PATTERN = "[A-Z]{2}$"
+WHOLE_COUNTRY_PATTERN = r"[A-Z]{2}\z"  # no line break after it either
 EMAIL_PATTERN = "[^@ ]+@[^@ ]+$"
 
 # Scoring time and freshness limit of the timeliness dimension.
@@ -61,7 +62,7 @@ def trust_config(weights: dict[str, float] | None = None) -> TrustConfig:
         as_of=AS_OF,
         business_rules=[
             AllowedValuesRule("customer_segment", SEGMENTS),
-            PatternRule("country_code", COUNTRY_PATTERN),
+            PatternRule("country_code", WHOLE_COUNTRY_PATTERN),
         ],
         key_columns=[KEY],
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.operators import monitoring as M
+from fidelis.sources.interchange import is_one_json_value
 from fidelis.sources.tables import read_table
 
 AS_OF = "2025-01-01T00:00:00Z"
@@ -205,17 +206,14 @@ def daily_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-FAILED_RULES_SCHEMA = "failed_rules array<string>"
-
-
 def failed_rule_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs per (system, rule) whose stored details list the rule as failed."""
     runs = _t(spark, base_dir, "quality_runs")
-    details = F.from_json(F.col("details"), FAILED_RULES_SCHEMA, {"mode": "PERMISSIVE"})
-    is_array = F.get_json_object(F.col("details"), "$.failed_rules").startswith("[")
-    usable = runs.where(is_array).select(
-        "source_id", "run_at", F.explode(F.array_distinct(details["failed_rules"])).alias("rule_name")
-    )
+    whole = F.when(is_one_json_value(F.col("details")), F.col("details"))
+    listed = F.try_variant_get(F.try_parse_json(whole), "$.failed_rules", "array<variant>")
+    # Only strings name rules; a number in the list does not.
+    names = F.transform(listed, lambda x: F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string")))
+    usable = runs.select("source_id", "run_at", F.explode(F.array_distinct(names)).alias("rule_name"))
     return usable.where(F.col("rule_name").isNotNull()).groupBy("source_id", "rule_name").agg(
         F.count(F.lit(1)).alias("failing_runs"), F.max("run_at").alias("last_failed_at")
     )

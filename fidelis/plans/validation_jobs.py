@@ -274,7 +274,7 @@ def agreement_with_baseline(records: DataFrame, baseline: int, tolerance: float)
         others.where(F.col("rev").isNotNull())
         .groupBy(R.SYSTEM, R.KEY, "rev")
         .agg(F.count(F.lit(1)).alias("lc"))
-        .withColumn("_b", F.floor(F.col("rev") / F.lit(width)))
+        .withColumn("_b", V.bucket(F.col("rev"), width))
     )
     rv = (
         ref.where(F.col("rev").isNotNull())
@@ -284,12 +284,12 @@ def agreement_with_baseline(records: DataFrame, baseline: int, tolerance: float)
             F.col(R.KEY).alias("_rk"),
             F.col("rev").alias("_rrev"),
             "rc",
-            F.explode(F.array(*[F.floor(F.col("rev") / F.lit(width)) + F.lit(d) for d in (-1, 0, 1)])).alias("_rb"),
+            F.explode(V.near_buckets(F.col("rev"), width)).alias("_rb"),
         )
     )
     agree = (
         lv.join(rv, F.col(R.KEY).eqNullSafe(F.col("_rk")) & (F.col("_b") == F.col("_rb")))
-        .where(F.abs(F.col("rev") - F.col("_rrev")) <= F.lit(tolerance))
+        .where((F.col("rev") == F.col("_rrev")) | (F.abs(F.col("rev") - F.col("_rrev")) <= F.lit(tolerance)))
         .groupBy(R.SYSTEM)
         .agg(F.sum(F.col("lc") * F.col("rc")).alias("agree"))
     )

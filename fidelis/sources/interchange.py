@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
-_PARSE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
 
 TOP_SCHEMA = (
     "osi_version string, generated_at string, organization string, description string, "
@@ -47,10 +47,15 @@ DICTIONARY_REQUIRED = (
 )
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether the whole text is one valid JSON value: as the only item of an array, nothing may follow it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_top(docs: DataFrame, schema: str = TOP_SCHEMA) -> DataFrame:
     """Adds ``doc`` (parsed top level) and ``valid`` (the body is a JSON object)."""
     parsed = docs.withColumn("doc", F.from_json(F.col("body"), schema, _PARSE))
-    valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    valid = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull() & is_one_json_value(F.col("body"))
     return parsed.withColumn("valid", valid)
 
 
