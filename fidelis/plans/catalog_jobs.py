@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.operators import catalog as C
+from fidelis.plans import customer_rules as R
 from fidelis.session import output_dir
 from fidelis.sources.documents import write_document
 from fidelis.sources.tables import read_table, write_snapshot
 
+POLICY_COLUMNS = "name string, description string, rules array<string>, enforcement_level string"
 SEARCH_TERM = "account"
 CASCADE_TABLES = ["data_systems", "metric_definitions", "flow_requests", "quality_runs", "trust_history"]
 
@@ -167,8 +169,23 @@ def dictionary_entries(metrics: DataFrame, definitions: DataFrame, systems: Data
     )
 
 
-def export_governance_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Metric dictionary keyed by name plus assets and default policies, as one JSON document."""
+def data_quality_policy(spark: SparkSession) -> DataFrame:
+    """The policy that ``policy_gate`` applies, worded from the limits it checks."""
+    rules = [
+        f"completeness of {', '.join(R.CRITICAL_COLUMNS)} > {R.COMPLETENESS_ABOVE}%",
+        f"nulls in {', '.join(R.NEVER_NULL)} = 0",
+        f"rows with a repeated {R.KEY} < {R.DUPLICATES_BELOW}%",
+        f"revenue agreement with system {R.LEFT_SYSTEM} > {R.AGREEMENT_ABOVE}%",
+    ]
+    return spark.createDataFrame([("data_quality", "Limits checked for every system", rules, R.POLICY_LEVEL)], POLICY_COLUMNS)
+
+
+def export_governance_dictionary(spark: SparkSession, base_dir: str, policies: DataFrame | None = None) -> DataFrame:
+    """Metric dictionary keyed by name plus assets and policies, as one JSON document.
+
+    The policies are the measured data-quality limits and, if given, the rows
+    of ``policies`` (name, description, rules, enforcement_level).
+    """
     entries = dictionary_entries(
         _t(spark, base_dir, "metric_catalog"), _t(spark, base_dir, "metric_definitions"), _t(spark, base_dir, "data_systems")
     )
@@ -178,13 +195,16 @@ def export_governance_dictionary(spark: SparkSession, base_dir: str) -> DataFram
         .select("name", F.split("name", r"\.", 2)[0].alias("zone"))
     )
     exported_at = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    policies = spark.createDataFrame(
-        [(n, d, r, lvl) for n, d, r, lvl in C.DEFAULT_POLICIES],
-        "name string, description string, rules array<string>, enforcement_level string",
+    stated = data_quality_policy(spark)
+    if policies is not None:
+        stated = stated.unionByName(policies.select(*stated.columns))
+    out_dir = output_dir(
+        spark, "export_governance_dictionary", base_dir,
+        ["metric_catalog", "metric_definitions", "data_systems", "asset_edges"],
+        sorted(map(repr, stated.collect())),
     )
-    out_dir = output_dir(spark, "export_governance_dictionary", base_dir, ["metric_catalog", "metric_definitions", "data_systems", "asset_edges"])
     write_document(
-        {"metrics": (entries, "name"), "assets": (assets, "name"), "policies": (policies, "name")},
+        {"metrics": (entries, "name"), "assets": (assets, "name"), "policies": (stated, "name")},
         {"exported_at": exported_at},
         out_dir,
     )

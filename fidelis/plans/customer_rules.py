@@ -41,6 +41,13 @@ COMPARED_NUMERIC = ["revenue"]
 COMPARED_TEXT = ["customer_segment"]
 TOLERANCE = 0.01
 
+# Limits of the policy gate, in percent, and the columns that must never be null.
+COMPLETENESS_ABOVE = 95
+DUPLICATES_BELOW = 1
+AGREEMENT_ABOVE = 98
+NEVER_NULL = ["customer_id", "revenue"]
+POLICY_LEVEL = "error"
+
 
 def suite_config() -> SuiteConfig:
     return SuiteConfig(

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import ts_lit
 from fidelis.functions.text import normalize_formula
 from fidelis.operators import reconcile as RC
-from fidelis.session import job_dir, output_dir
+from fidelis.session import history_dir, job_dir, output_dir, run_name
 from fidelis.sources.tables import (
     append_history,
     read_table,
-    run_key,
     run_partition,
     table_fingerprint,
     write_snapshot,
@@ -224,8 +223,8 @@ def reconciliation_run_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return append_history(
         _run_records(spark, base_dir),
-        output_dir(spark, "reconciliation_history", base_dir, RECONCILIATION_INPUTS),
-        run_key(RUN_AT),
+        history_dir(spark, "reconciliation_history"),
+        run_name(spark, base_dir, RECONCILIATION_INPUTS, RUN_AT, RUN_LAYOUT),
         run_partition(RUN_AT),
     )
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import round2, ts_lit, utc_date
 from fidelis.operators import trust as T
 from fidelis.plans import customer_rules as R
-from fidelis.session import output_dir
-from fidelis.sources.tables import append_history, read_table, run_key, run_partition
+from fidelis.session import history_dir, run_name
+from fidelis.sources.tables import append_history, read_table, run_partition
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,9 +50,8 @@ def score_source_trust(spark: SparkSession, base_dir: str) -> DataFrame:
     cfg = R.trust_config()
     scores = T.trust_score(_records(spark, base_dir), [R.SYSTEM], cfg)
     history = trust_history_rows(scores, R.AS_OF, T.validate_weights(cfg.weights))
-    stored = append_history(
-        history, output_dir(spark, 'trust_history', base_dir, ['customer_records']), run_key(R.AS_OF), run_partition(R.AS_OF)
-    )
+    run = run_name(spark, base_dir, ["customer_records"], R.AS_OF, cfg)
+    stored = append_history(history, history_dir(spark, "trust_history"), run, run_partition(R.AS_OF))
     return stored.select(
         "source_id",
         F.col("row_count").cast("long").alias("row_count"),

@@ -7,14 +7,15 @@ stored in the validation history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.functions.measures import clean, count_where, pct, present, ts_lit
+from fidelis.operators import trust as T
 from fidelis.operators import validation as V
 from fidelis.plans import customer_rules as R
-from fidelis.session import materialize, output_dir
-from fidelis.sources.tables import append_history, read_table, run_key, run_partition
+from fidelis.session import history_dir, materialize, run_name
+from fidelis.sources.tables import append_history, read_table, run_partition
 
 REQUIRED_WITH_TIER = R.REQUIRED_COLUMNS + ["loyalty_tier"]
 
@@ -59,7 +60,8 @@ def validate_source_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     Per-rule results, per-column details and the run summaries are stored in
     the validation history; the stored summaries are returned.
     """
-    stored = record_validation_runs(spark, base_dir, output_dir(spark, "validation_history", base_dir, ["customer_records"]), R.AS_OF)
+    run = run_name(spark, base_dir, ["customer_records"], R.AS_OF, R.suite_config())
+    stored = record_validation_runs(_records(spark, base_dir), history_dir(spark, "validation_history"), run, R.AS_OF)
     return stored.select(
         "source_id", "total_rules", "passed_rules", "failed_rules", "quality_score", "graded_score", "passed"
     )
@@ -71,56 +73,61 @@ def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_details(records: DataFrame) -> DataFrame:
-    """Per-column details of the suite: failed count, total, percentage, min and max."""
-    comp = V.check_completeness(records, [R.SYSTEM], R.REQUIRED_COLUMNS).select(
-        R.SYSTEM,
-        F.lit("completeness").alias("rule_name"),
-        "column_name",
-        (F.col("total_count") - F.col("present_count")).alias("failed_count"),
-        "total_count",
-        F.round(F.lit(100.0) * (F.lit(1.0) - F.col("ratio")), 2).alias("percentage"),
-        F.lit(None).cast("double").alias("actual_min"),
-        F.lit(None).cast("double").alias("actual_max"),
-    )
-    ranges = V.check_value_ranges(records, [R.SYSTEM], R.VALUE_RANGES).select(
-        R.SYSTEM,
-        F.lit("value_ranges").alias("rule_name"),
-        "column_name",
-        F.col("outside_count").alias("failed_count"),
-        "total_count",
-        "percentage",
-        F.col("min_value").alias("actual_min"),
-        F.col("max_value").alias("actual_max"),
+    """Per-column details of the suite: failed count, total, percentage, min and max.
+
+    One aggregate over the records and one over their keys.
+    """
+    aggs, rows = [F.count(F.lit(1)).alias("n")], []
+    none = F.lit(None).cast("double")
+    for c in R.REQUIRED_COLUMNS:
+        aggs.append(count_where(~present(records, c)).alias(f"missing_{c}"))
+        rows.append([F.lit("completeness"), F.lit(c), F.col(f"missing_{c}"), none, none])
+    for c, (low, high) in R.VALUE_RANGES.items():
+        v = clean(records, c)
+        aggs += [
+            count_where(v.isNotNull() & ~v.between(F.lit(low), F.lit(high))).alias(f"outside_{c}"),
+            F.min(v).cast("double").alias(f"min_{c}"),
+            F.max(v).cast("double").alias(f"max_{c}"),
+        ]
+        rows.append([F.lit("value_ranges"), F.lit(c), F.col(f"outside_{c}"), F.col(f"min_{c}"), F.col(f"max_{c}")])
+    repeated = T.duplicate_row_counts(records, [R.SYSTEM], [R.KEY])
+    wide = T.null_safe_join(records.groupBy(R.SYSTEM).agg(*aggs), repeated, [R.SYSTEM])
+    rows.append([F.lit("uniqueness"), F.lit(R.KEY), F.coalesce("duplicate_rows", F.lit(0)), none, none])
+    names = ["rule_name", "column_name", "failed_count", "actual_min", "actual_max"]
+    return wide.select(R.SYSTEM, F.col("n").alias("total_count"), V._stack(rows, names)).select(
+        R.SYSTEM, "rule_name", "column_name", F.col("failed_count").cast("long").alias("failed_count"), "total_count",
+        F.round(pct(F.col("failed_count"), F.col("total_count")), 2).alias("percentage"), "actual_min", "actual_max",
     )
-    uniq = V.check_uniqueness(records, [R.SYSTEM], [R.KEY]).select(
-        R.SYSTEM,
-        F.lit("uniqueness").alias("rule_name"),
-        F.lit(R.KEY).alias("column_name"),
-        F.col("duplicate_rows").alias("failed_count"),
-        F.col("total_rows").alias("total_count"),
-        "percentage",
-        F.lit(None).cast("double").alias("actual_min"),
-        F.lit(None).cast("double").alias("actual_max"),
+
+
+def results_from_details(details: DataFrame, records: DataFrame) -> DataFrame:
+    """What ``suite_results`` gives, from stored details and the schema of the records."""
+    config = R.suite_config()
+    filled = (F.col("total_count") - F.col("failed_count")) / F.col("total_count")
+    passes = {"completeness": filled >= config.completeness_threshold}
+    rules = {"completeness": "high", "uniqueness": "high", "value_ranges": "medium"}
+    wide = details.groupBy(R.SYSTEM).agg(
+        *[F.bool_and(F.when(F.col("rule_name") == r, passes.get(r, F.col("failed_count") == 0))).alias(r) for r in rules]
     )
-    return comp.unionByName(ranges).unionByName(uniq)
+    typed = all(ok for _, _, ok in V.check_schema_types(records, config.expected_types))
+    rows = [V.rule_row(r, F.col(r), severity) for r, severity in rules.items()]
+    rows.append(V.rule_row("data_types", F.lit(typed), "medium"))
+    return wide.select(R.SYSTEM, V._stack(rows, ["rule_name", "passed", "severity", "fail_severity"]))
 
 
-def record_validation_runs(
-    spark: SparkSession, base_dir: str, history_dir: str, run_at: str
-) -> DataFrame:
+def record_validation_runs(records: DataFrame, history: str, run: str, run_at: str) -> DataFrame:
     """Store per-rule results, per-column details and one run summary per system.
 
-    Rows are appended under ``history_dir`` partitioned by run date; the
-    summary is returned.
+    Rows are appended under the folder ``history``, partitioned by run date,
+    at most once per ``run``; the run's summaries are returned. The records
+    are read for the details alone, from which the rest follows.
     """
-    records = _records(spark, base_dir)
-    results = suite_results(records).withColumn("checked_at", ts_lit(run_at))
-    summary = V.quality_summary(results, [R.SYSTEM]).withColumn("run_at", ts_lit(run_at))
-    key = run_key(run_at)
     part = run_partition(run_at)
-    append_history(results, f"{history_dir}/check_results", key, part)
-    append_history(check_details(records), f"{history_dir}/check_details", key, part)
-    return append_history(summary, f"{history_dir}/validation_runs", key, part)
+    details = append_history(check_details(records), f"{history}/check_details", run, part)
+    results = results_from_details(details, records).withColumn("checked_at", ts_lit(run_at))
+    results = append_history(results, f"{history}/check_results", run, part)
+    summary = V.quality_summary(results, [R.SYSTEM]).withColumn("run_at", ts_lit(run_at))
+    return append_history(summary, f"{history}/validation_runs", run, part)
 
 
 def compared_sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -148,7 +155,9 @@ def compare_customer_systems(spark: SparkSession, base_dir: str) -> DataFrame:
     m = V.cross_system_mismatches(
         left, right, R.KEY, R.COMPARED_NUMERIC, R.COMPARED_TEXT, R.TOLERANCE, weight="weight"
     )
-    out = output_dir(spark, "cross_system_checks", base_dir, ["customer_records"])
+    out = history_dir(spark, "cross_system_checks")
+    rules = (R.LEFT_SYSTEM, R.RIGHT_SYSTEM, R.KEY, R.COMPARED_NUMERIC, R.COMPARED_TEXT, R.TOLERANCE)
+    run = run_name(spark, base_dir, ["customer_records"], R.AS_OF, *rules)
     counts = m.select(
         "column_name",
         "joined_rows",
@@ -158,13 +167,13 @@ def compare_customer_systems(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("percentage"),
         (F.col("mismatches") == 0).alias("passed"),
     )
-    stored = append_history(counts, f"{out}/column_mismatches", run_key(R.AS_OF), run_partition(R.AS_OF))
+    stored = append_history(counts, f"{out}/column_mismatches", run, run_partition(R.AS_OF))
     rule = cross_system_rule(stored).select(
         F.lit(R.LEFT_SYSTEM).cast("long").alias("left_source_id"),
         F.lit(R.RIGHT_SYSTEM).cast("long").alias("right_source_id"),
         "rule_name", "passed", "severity", ts_lit(R.AS_OF).alias("checked_at"),
     )
-    append_history(rule, f"{out}/check_results", run_key(R.AS_OF), run_partition(R.AS_OF))
+    append_history(rule, f"{out}/check_results", run, run_partition(R.AS_OF))
     return stored
 
 
@@ -218,52 +227,62 @@ def policy_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
     completeness > 95, no nulls in the critical fields (customer_id, revenue),
     duplicates < 1% and cross-system revenue agreement with the baseline
-    system > 98%. One aggregate, one key aggregate and one pre-aggregated
-    revenue comparison per system.
+    system > 98%. The records are read once, into row counts per system,
+    customer and revenue; all four rules follow from those.
     """
     records = _records(spark, base_dir)
     cols = R.CRITICAL_COLUMNS
-    base = records.groupBy(R.SYSTEM).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[count_where(present(records, c)).alias(f"p{i}") for i, c in enumerate(cols)],
-        (count_where(~present(records, "customer_id")) + count_where(~present(records, "revenue"))).alias("nulls"),
+    counted = materialize(
+        count_revenues(
+            records,
+            *[count_where(present(records, c)).alias(f"p{i}") for i, c in enumerate(cols)],
+            sum((count_where(~present(records, c)) for c in R.NEVER_NULL), F.lit(0)).alias("nulls"),
+        )
     )
+    sums = [F.sum(c).alias(c) for c in [*(f"p{i}" for i in range(len(cols))), "nulls"]]
+    base = counted.groupBy(R.SYSTEM).agg(F.sum("rows").alias("n"), *sums)
     dup_rows = (
-        records.groupBy(R.SYSTEM, R.KEY)
-        .agg(F.count(F.lit(1)).alias("c"))
+        counted.groupBy(R.SYSTEM, R.KEY)
+        .agg(F.sum("rows").alias("c"))
         .groupBy(R.SYSTEM)
         .agg(F.sum(F.when(F.col("c") > 1, F.col("c")).otherwise(0)).alias("dup"))
     )
-    cross = agreement_with_baseline(records, R.LEFT_SYSTEM, R.TOLERANCE)
+    cross = agreement_with_baseline(counted, R.LEFT_SYSTEM, R.TOLERANCE)
     completeness = sum((pct(F.col(f"p{i}"), F.col("n")) for i in range(len(cols))), F.lit(0.0)) / F.lit(
         float(len(cols))
     )
     joined = base.join(dup_rows, R.SYSTEM, "left").join(cross, R.SYSTEM, "left")
     dup_pct = pct(F.coalesce(F.col("dup"), F.lit(0)), F.col("n"))
     rows = [
-        [F.lit("completeness"), completeness, completeness > 95],
+        [F.lit("completeness"), completeness, completeness > R.COMPLETENESS_ABOVE],
         [F.lit("critical_nulls"), F.col("nulls").cast("double"), F.col("nulls") == 0],
-        [F.lit("duplicates"), dup_pct, dup_pct < 1],
-        [F.lit("cross_system"), F.col("agreement"), F.col("agreement") > 98],
+        [F.lit("duplicates"), dup_pct, dup_pct < R.DUPLICATES_BELOW],
+        [F.lit("cross_system"), F.col("agreement"), F.col("agreement") > R.AGREEMENT_ABOVE],
     ]
     return joined.select(
         R.SYSTEM,
         V._stack(rows, ["rule", "value", "passed"]),
-    ).select(R.SYSTEM, "rule", F.col("value").cast("double").alias("value"), "passed", F.lit("error").alias("level"))
+    ).select(R.SYSTEM, "rule", F.col("value").cast("double").alias("value"), "passed", F.lit(R.POLICY_LEVEL).alias("level"))
+
+
+def count_revenues(records: DataFrame, *measures: Column) -> DataFrame:
+    """Rows (and other measures) per system, customer and revenue (``rev``, NaN as null)."""
+    revenue = clean(records, "revenue").alias("rev")
+    return records.groupBy(R.SYSTEM, R.KEY, revenue).agg(F.count(F.lit(1)).alias("rows"), *measures)
 
 
-def agreement_with_baseline(records: DataFrame, baseline: int, tolerance: float) -> DataFrame:
+def agreement_with_baseline(counted: DataFrame, baseline: int, tolerance: float) -> DataFrame:
     """Per system: percent of rows joined to the baseline system whose revenues agree.
 
-    Joined rows are counted from per-key counts, agreeing pairs from per
-    (key, revenue bucket) counts, so the many-to-many join is never built.
-    Null for the baseline system itself and for an empty join.
+    Takes what ``count_revenues`` gives. Joined rows are counted from per-key
+    counts, agreeing pairs from per (key, revenue bucket) counts, so the
+    many-to-many join is never built. Null for the baseline system itself and
+    for an empty join.
     """
-    x = records.select(R.SYSTEM, R.KEY, clean(records, "revenue").alias("rev"))
-    ref = x.where(F.col(R.SYSTEM) == baseline)
-    others = x.where(F.col(R.SYSTEM) != baseline)
-    rk = ref.groupBy(R.KEY).agg(F.count(F.lit(1)).alias("rc")).withColumnRenamed(R.KEY, "_rk")
-    lk = others.groupBy(R.SYSTEM, R.KEY).agg(F.count(F.lit(1)).alias("lc"))
+    ref = counted.where(F.col(R.SYSTEM) == baseline)
+    others = counted.where(F.col(R.SYSTEM) != baseline)
+    rk = ref.groupBy(R.KEY).agg(F.sum("rows").alias("rc")).withColumnRenamed(R.KEY, "_rk")
+    lk = others.groupBy(R.SYSTEM, R.KEY).agg(F.sum("rows").alias("lc"))
     joined = (
         lk.join(rk, F.col(R.KEY).eqNullSafe(F.col("_rk")))
         .groupBy(R.SYSTEM)
@@ -272,18 +291,15 @@ def agreement_with_baseline(records: DataFrame, baseline: int, tolerance: float)
     width = tolerance if tolerance > 0 else 1.0
     lv = (
         others.where(F.col("rev").isNotNull())
-        .groupBy(R.SYSTEM, R.KEY, "rev")
-        .agg(F.count(F.lit(1)).alias("lc"))
+        .select(R.SYSTEM, R.KEY, "rev", F.col("rows").alias("lc"))
         .withColumn("_b", V.bucket(F.col("rev"), width))
     )
     rv = (
         ref.where(F.col("rev").isNotNull())
-        .groupBy(R.KEY, "rev")
-        .agg(F.count(F.lit(1)).alias("rc"))
         .select(
             F.col(R.KEY).alias("_rk"),
             F.col("rev").alias("_rrev"),
-            "rc",
+            F.col("rows").alias("rc"),
             F.explode(V.near_buckets(F.col("rev"), width)).alias("_rb"),
         )
     )

@@ -60,21 +60,40 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     The key includes the library version, so stored results of an older
     version are never mistaken for current ones.
     """
+    return f"{shared_dir(spark)}/fidelis/{job}/{_digest(*inputs)}"
+
+
+def _digest(*inputs: str) -> str:
     from fidelis import __version__
 
-    digest = hashlib.sha1("\x00".join((__version__,) + inputs).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/fidelis/{job}/{digest}"
+    return hashlib.sha1("\x00".join((__version__,) + inputs).encode()).hexdigest()[:16]
 
 
-def output_dir(spark: SparkSession, job: str, base_dir: str, tables: list[str]) -> str:
+def output_dir(spark: SparkSession, job: str, base_dir: str, tables: list[str], *rules: object) -> str:
     """Folder for one job's stored results, keyed by the current contents of the tables it reads.
 
-    Rewriting any input table, or a new library version, starts a new folder;
+    Rewriting any input table, other ``rules`` (whatever else decides the
+    result, compared by ``repr``) or a new library version start a new folder;
     a rerun over unchanged inputs finds its finished results.
     """
     from fidelis.sources.tables import table_fingerprint
 
-    return job_dir(spark, job, table_fingerprint(spark, base_dir, tables))
+    return job_dir(spark, job, table_fingerprint(spark, base_dir, tables), *map(repr, rules))
+
+
+def history_dir(spark: SparkSession, history: str) -> str:
+    """The one folder of a history, which the runs over all inputs add to."""
+    return f"{shared_dir(spark)}/fidelis/{history}"
+
+
+def run_name(spark: SparkSession, base_dir: str, tables: list[str], run_at: str, *rules: object) -> str:
+    """Name of one run in a history: its time, and a digest of its inputs and ``rules``.
+
+    A repeated run has the same name and adds nothing; other inputs or rules make another run.
+    """
+    from fidelis.sources.tables import run_key, table_fingerprint
+
+    return f"{run_key(run_at)}-{_digest(table_fingerprint(spark, base_dir, tables), *map(repr, rules))}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -2,73 +2,71 @@
 
 A document is made of sections (arrays of entries, or maps keyed by name) and
 a few scalar fields. Every section is written in parallel as its own
-JSON-lines dataset, so a large catalog never passes through one task. When
-the counted number of entries is within ``max_inline_entries``, the single
-combined document is written too: each section is rendered to JSON text by
-one aggregate and the texts are stitched by a stacked pivot (no joins).
+JSON-lines dataset. The whole document is written as text parts: joined in
+path order they are one valid JSON document, however many entries it has, and
+no task sees more than its own share of them.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fidelis.sources.tables import write_json_once, write_snapshot
+from fidelis.sources.tables import finished_attempt, write_json_once, write_snapshot
 
-DEFAULT_MAX_INLINE_ENTRIES = 200_000
+KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def _section_json(df: DataFrame, keyed_by: str | None) -> DataFrame:
-    entry = F.struct(*df.columns)
-    if keyed_by:
-        body = F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col(keyed_by), entry))), {"ignoreNullFields": "false"})
-        empty = F.lit("{}")
-    else:
-        body = F.to_json(F.collect_list(entry), {"ignoreNullFields": "false"})
-        empty = F.lit("[]")
-    return df.agg(F.coalesce(body, empty).alias("v"))
+def _entries(stored: DataFrame, keyed_by: str | None) -> DataFrame:
+    """JSON text of every entry (``value``) and something unique to it (``at``).
+
+    A map has one entry per key, the greatest where a key repeats, and none for a null key.
+    """
+    columns = [c for c in stored.columns if c != "_entry"]
+    if keyed_by is None:
+        return stored.select(F.col("_entry").alias("at"), F.to_json(F.struct(*columns), KEEP_NULLS).alias("value"))
+    one = stored.filter(F.col(keyed_by).isNotNull()).groupBy(F.col(keyed_by).alias("at")).agg(F.max(F.struct(*columns)).alias("entry"))
+    braced = F.to_json(F.create_map("at", "entry"), KEEP_NULLS)
+    return one.select("at", F.substr(braced, F.lit(2), F.length(braced) - 2).alias("value"))
 
 
 def write_document(
     sections: dict[str, tuple[DataFrame, str | None]],
     scalars: dict[str, object],
     out_dir: str,
-    max_inline_entries: int = DEFAULT_MAX_INLINE_ENTRIES,
 ) -> dict[str, int]:
-    """Write each section as JSON lines and, if small enough, the whole document.
+    """Write each section as JSON lines, and the whole document as text parts.
 
     ``sections`` maps a section name to (entries, key column or None for an
-    array). Returns the entry count of each section.
+    array). The document is the files ``document/attempt=*/piece=*/part-*``,
+    joined in that order. Returns the entry count of each section.
     """
-    counts = {}
-    stored = {}
-    for name, (df, _) in sections.items():
-        stored[name] = write_snapshot(df, f"{out_dir}/sections/{name}")
-        counts[name] = stored[name].count()
-        write_json_once(stored[name], f"{out_dir}/jsonl/{name}")
-    if sum(counts.values()) <= max_inline_entries:
-        parts = None
-        for name, (_, key) in sections.items():
-            part = _section_json(stored[name], key).select(F.lit(name).alias("k"), "v")
-            parts = part if parts is None else parts.unionByName(part)
-        texts = parts.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in sections])
-        pieces = []
-        for k, v in scalars.items():
-            pieces += [F.lit(f"{json.dumps(k)}: {json.dumps(v, ensure_ascii=False)}, ")]
-        for i, n in enumerate(sections):
-            sep = ", " if i < len(sections) - 1 else ""
-            pieces += [F.lit(f"{json.dumps(n)}: "), F.col(n), F.lit(sep)]
-        doc = texts.select(F.concat(F.lit("{"), *pieces, F.lit("}")).alias("value"))
-        write_text_once(doc, f"{out_dir}/document")
+    counts, pieces = {}, []
+    between = "{" + "".join(f"{json.dumps(k)}: {json.dumps(v, ensure_ascii=False)}, " for k, v in scalars.items())
+    fixed = []
+    for number, (name, (df, key)) in enumerate(sections.items()):
+        stored = write_snapshot(df.withColumn("_entry", F.monotonically_increasing_id()), f"{out_dir}/sections/{name}")
+        counts[name] = stored.count()
+        write_json_once(stored.drop("_entry"), f"{out_dir}/jsonl/{name}")
+        fixed.append((_piece(number, 0), f"{between}{json.dumps(name)}: {'{' if key else '['}"))
+        between = "}, " if key else "], "
+        # The first entry stands alone, so that all others can follow a comma in any order.
+        entries = _entries(stored, key)
+        first = entries.agg(F.min("at")).first()[0]
+        pieces.append(entries.filter(F.col("at") == first).select(F.lit(_piece(number, 1)).alias("piece"), "value"))
+        rest = entries.filter(F.col("at") != first)
+        pieces.append(rest.select(F.lit(_piece(number, 2)).alias("piece"), F.concat(F.lit(", "), "value").alias("value")))
+    fixed.append((_piece(len(sections), 0), between.replace(", ", "}") if sections else between.rstrip(", ") + "}"))
+    whole = df.sparkSession.createDataFrame(fixed, "piece string, value string")
+    for piece in pieces:
+        whole = whole.unionByName(piece)
+    if finished_attempt(df.sparkSession, f"{out_dir}/document") is None:
+        whole.write.partitionBy("piece").text(f"{out_dir}/document/attempt={uuid.uuid4().hex}")
     return counts
 
 
-def write_text_once(df: DataFrame, path: str) -> None:
-    from fidelis.sources.tables import finished_attempt
-    import uuid
-
-    spark = df.sparkSession
-    if finished_attempt(spark, path) is None:
-        df.coalesce(1).write.mode("errorifexists").text(f"{path.rstrip('/')}/attempt={uuid.uuid4().hex}")
+def _piece(section: int, place: int) -> str:
+    return f"{section:03d}-{place}"

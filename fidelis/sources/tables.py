@@ -73,6 +73,15 @@ def append_history(df: DataFrame, table_dir: str, run_key: str, partition: str)
     return write_snapshot(df, f"{table_dir.rstrip('/')}/{partition}/run={run_key}")
 
 
+def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of all runs of a history table, with their ``run_date`` and ``run``."""
+    hpath, fs = _fs(spark, f"{table_dir.rstrip('/')}/*/run=*/attempt=*/_SUCCESS")
+    runs: dict[str, str] = {}
+    for attempt in sorted(str(st.getPath().getParent().toString()) for st in fs.globStatus(hpath) or []):
+        runs.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    return spark.read.option("basePath", table_dir).parquet(*runs.values()).drop("attempt")
+
+
 def run_key(run_at: str) -> str:
     """Folder-safe key of a run time, e.g. ``20250101T000000Z``."""
     return run_at.replace("-", "").replace(":", "").replace("+0000", "Z")
