@@ -6,16 +6,19 @@ one per key decides, so every job is an aggregate per key and no loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fidelis.functions.ids import dense_numbers
 from fidelis.operators import lineage as L
+from fidelis.plans.validation_jobs import policy_gate
 from fidelis.session import output_dir
 from fidelis.sources.documents import write_document
 from fidelis.sources.tables import append_history, read_history, read_table, write_snapshot
 
 ARRIVED_FROM = "2024-12-01T00:00:00Z"
+# A measured value this close to a policy's threshold equals it.
+SAME_WITHIN = 1e-6
 
 
 def last_registered(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -32,6 +35,36 @@ def register_policies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def enforce_policies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every policy in force against every system: the measures that break it and the action due."""
+    measured = policy_gate(spark, base_dir).groupBy("source_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", "value"))).alias("measured")
+    )
+
+    def outcome(rule: Column) -> Column:
+        value = F.try_element_at("measured", rule["measure"])
+        limit = F.when(~F.isnan(rule["threshold"]), rule["threshold"])
+        equal = (value == limit) | (F.abs(value - limit) <= SAME_WITHIN)
+        sign = rule["comparison"]
+        holds = (
+            F.when(sign == ">", (value > limit) & ~equal).when(sign == ">=", (value > limit) | equal)
+            .when(sign == "<", (value < limit) & ~equal).when(sign == "<=", (value < limit) | equal).when(sign == "=", equal)
+        )
+        return F.struct(rule["measure"].alias("measure"), holds.alias("holds"))
+
+    # The result itself has a row for every policy and system.
+    checked = register_policies(spark, base_dir).crossJoin(measured).withColumn(
+        "outcomes", F.coalesce(F.transform("rules", outcome), F.array())
+    )
+    failed = F.transform(F.filter("outcomes", lambda o: ~o["holds"]), lambda o: o["measure"])
+    known = F.size(F.filter("outcomes", lambda o: o["holds"].isNotNull()))
+    result = checked.select(
+        "policy_name", "source_id", known.alias("checked_rules"), (F.size("outcomes") - known).alias("unchecked_rules"),
+        F.array_sort(F.array_distinct(failed)).alias("failed_measures"), "enforcement_level",
+    ).withColumn("compliant", F.size("failed_measures") == 0)
+    return result.withColumn("action", F.when(F.col("compliant"), "none").otherwise(F.col("enforcement_level"))).drop("enforcement_level")
+
+
 def build_asset_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every asset that is registered or named in lineage, with its last registration.
 
