@@ -149,6 +149,29 @@ def reachability(
     return reach
 
 
+def highest_upstream(edges: DataFrame, src: str, dst: str, levels: DataFrame) -> DataFrame:
+    """Nodes that can be reached from a node of a higher level than their own: that level and the fewest edges to it.
+
+    ``levels`` holds one (name, level) per node that has one, 1 or higher.
+    Every round passes the levels that rose in the last round one edge on. As
+    a node only takes a level above all it has, it changes at most once per
+    level, and the first arrival of a level has come the shortest way.
+    """
+    e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).distinct().checkpoint(eager=True)
+    reached = risen = levels.select("name", "level", F.lit(0).alias("hops"))
+    for hops in count(1):
+        best = reached.groupBy(F.col("name").alias("_n")).agg(F.max("level").alias("_best"))
+        arriving = risen.join(e, risen["name"] == e["_s"]).groupBy("_d").agg(F.max("level").alias("level"))
+        risen = arriving.join(best, F.col("_d") == F.col("_n"), "left").filter("_best IS NULL OR level > _best").select(
+            F.col("_d").alias("name"), "level", F.lit(hops).alias("hops")
+        ).checkpoint(eager=True)
+        if risen.isEmpty():
+            break
+        reached = reached.unionByName(risen).checkpoint(eager=True)
+    highest = reached.groupBy("name").agg(F.max_by(F.struct("level", "hops"), "level").alias("top"))
+    return highest.select("name", "top.*").filter("hops > 0")
+
+
 def cyclic_core(edges: DataFrame, src: str, dst: str, cut_every: int = 3) -> DataFrame:
     """The distinct edges that can lie on a directed cycle.
 

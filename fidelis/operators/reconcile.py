@@ -371,7 +371,7 @@ def consistency_scores(active_metrics: DataFrame, prep: DataFrame, log: DataFram
         total.cast("int").alias("total_sources"),
         consistent.cast("int").alias("consistent_sources"),
         divergent.cast("int").alias("divergent_sources"),
-        F.round(raw, 1).alias("consistency_score"),
+        F.bround(raw, 1).alias("consistency_score"),
         status.alias("status"),
         F.coalesce(F.col("finding_count"), F.lit(0)).cast("long").alias("finding_count"),
     )

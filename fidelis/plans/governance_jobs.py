@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fidelis.functions.ids import dense_numbers
+from fidelis.operators import catalog as C
 from fidelis.operators import lineage as L
+from fidelis.plans.catalog_jobs import CASCADE_TABLES
 from fidelis.plans.validation_jobs import policy_gate
-from fidelis.session import output_dir
+from fidelis.session import materialize, output_dir
 from fidelis.sources.documents import write_document
 from fidelis.sources.tables import append_history, read_history, read_table, write_snapshot
 
 ARRIVED_FROM = "2024-12-01T00:00:00Z"
 # A measured value this close to a policy's threshold equals it.
 SAME_WITHIN = 1e-6
+# Classifications of data assets from the least to the most strict.
+LEVELS = ("public", "internal", "confidential", "restricted")
 
 
 def last_registered(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -82,6 +86,19 @@ def build_asset_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def classification_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assets that receive data, directly or not, from assets classified more strictly than they are."""
+    assets = last_registered(read_table(spark, base_dir, "data_assets"), "name", "registered_at", "registration_id")
+    level = F.array_position(F.lit(list(LEVELS)), F.lower(F.trim("classification"))).cast("int")
+    own = materialize(assets.select("name", level.alias("own")).filter("own > 0"))
+    edges = read_table(spark, base_dir, "asset_edges")
+    highest = L.highest_upstream(edges, "source_asset", "target_asset", own.select("name", F.col("own").alias("level")))
+    name_of = {c: F.try_element_at(F.lit(list(LEVELS)), F.col(c)) for c in ("own", "level")}
+    return highest.join(own, "name", "left").select(
+        "name", name_of["own"].alias("own_level"), name_of["level"].alias("inherited_level"), "hops"
+    )
+
+
 def reconciliation_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs that changed a metric's status, with the findings gained and resolved since its run before."""
     finding = F.transform("divergences", lambda d: F.struct(d["divergence_type"], d["source_a_id"], d["source_b_id"]))
@@ -171,3 +188,63 @@ def apply_definition_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(
         "metric_id", "source_id", "definition_id", "definition_type", "local_name", "local_formula", "local_description", "is_consistent"
     )
+
+
+def apply_system_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create, update and delete systems from bulk requests; a deleted system takes what depends on it along.
+
+    The catalog and the tables that refer to systems are written as new
+    snapshots, and rejected requests with their reason beside them. Requests
+    apply in time order, which comes down to one aggregate per system: its
+    first deletion, and the last value given for each field before that.
+    """
+    tables = {name: read_table(spark, base_dir, name) for name in CASCADE_TABLES}
+    systems = tables["data_systems"]
+    changes = read_table(spark, base_dir, "catalog_changes").filter("target = 'system'")
+    at = F.struct("changed_at", "change_id")
+    deleted = changes.filter("op = 'delete'").groupBy(F.col("system_id").alias("_gone")).agg(F.min(at).alias("gone_at"))
+    known = systems.select(F.col("system_id").alias("_known"))
+    op = F.col("op")
+    reason = (
+        F.when(op.isNull() | ~op.isin("create", "update", "delete"), "unknown operation")
+        .when((op != "create") & F.col("_known").isNull(), "unknown system")
+        .when((op != "create") & (at > F.col("gone_at")), "system already deleted")
+        .when((op == "create") & F.col("name").isNull(), "no name")
+        .when((op != "delete") & (F.length(F.trim("name")) == 0), "empty name")
+        .when((op != "delete") & ~F.col("source_type").isin(*C.SOURCE_TYPES), "unknown source type")
+    )
+    requests = materialize(
+        changes.join(known, F.col("system_id") == F.col("_known"), "left")
+        .join(deleted, F.col("system_id") == F.col("_gone"), "left")
+        .withColumn("reason", reason)
+    )
+    out_dir = output_dir(spark, "system_changes", base_dir, [*CASCADE_TABLES, "catalog_changes"])
+    write_snapshot(requests.filter("reason IS NOT NULL").select("change_id", "op", "system_id", "reason"), f"{out_dir}/rejected")
+    accepted = requests.filter("reason IS NULL")
+
+    retired = accepted.filter("op = 'delete'").select(F.col("system_id").alias("_retired")).distinct()
+    flagged = systems.join(retired, F.col("system_id") == F.col("_retired"), "left")
+    cascade = C.cascade_delete(flagged, *[tables[t] for t in CASCADE_TABLES[1:]], F.col("_retired").isNotNull())
+    for name in CASCADE_TABLES[1:]:
+        write_snapshot(cascade[name][0], f"{out_dir}/{name}")
+
+    fields = ["name", "source_type", "connector", "description", "is_active"]
+    last_given = [F.max_by(c, F.when(F.col(c).isNotNull(), at)).alias(f"_{c}") for c in fields]
+    updates = accepted.filter("op = 'update'").groupBy(F.col("system_id").alias("_updated")).agg(
+        *last_given, F.max("changed_at").alias("_updated_at")
+    )
+    kept = cascade["data_systems"][0].join(updates, F.col("system_id") == F.col("_updated"), "left").select(
+        F.lit("catalog").alias("origin"), F.col("system_id").alias("origin_id"),
+        *[F.coalesce(f"_{c}", c).alias(c) if c in (*fields, "updated_at") else F.col(c) for c in systems.columns],
+    )
+    created = accepted.filter("op = 'create'").select(
+        F.lit("request").alias("origin"), F.col("change_id").alias("origin_id"), "name",
+        F.coalesce("source_type", F.lit("other")).alias("source_type"),
+        F.coalesce("connector", F.lit("")).alias("connector"), F.coalesce("description", F.lit("")).alias("description"),
+        F.coalesce("is_active", F.lit(True)).alias("is_active"),
+        F.col("changed_at").alias("created_at"), F.col("changed_at").alias("updated_at"),
+    )
+    largest = systems.agg(F.max("system_id")).first()[0] or 0
+    numbered = dense_numbers(created, ["origin_id"], int(largest) + 1, "system_id")
+    stored = write_snapshot(kept.unionByName(numbered, allowMissingColumns=True), f"{out_dir}/data_systems")
+    return stored.select("origin", "origin_id", "system_id", *fields)

@@ -313,3 +313,64 @@ REGRESSION_MIN_DROP = 10.0
 def trust_dimension_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dimensions whose latest stored score is 10+ points below the system's previous 30-day mean."""
     return M.dimension_regressions(_t(spark, base_dir, "trust_history"), REGRESSION_DAYS, REGRESSION_MIN_DROP)
+
+
+def validation_rule_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pass rate per system and rule over the 7 and the 30 days up to each day with a check."""
+    from pyspark.sql import Window
+
+    from fidelis.functions.measures import utc_date
+
+    # Completeness is stored under another name when it fails.
+    rule = F.when(F.col("rule_name").isin("completeness_nulls", "completeness_columns"), "completeness").otherwise(F.col("rule_name"))
+    checks = read_table(spark, base_dir, "rule_results").filter("passed IS NOT NULL")
+    daily = checks.groupBy("source_id", rule.alias("rule"), utc_date(F.col("checked_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("checks"), F.count_if("passed").alias("passes")
+    )
+    by_day = Window.partitionBy("source_id", "rule").orderBy(F.unix_date("day"))
+    rates = []
+    for days in (7, 30):
+        window = by_day.rangeBetween(1 - days, 0)
+        total = F.sum("checks").over(window)
+        rates += [total.alias(f"checks_{days}d"), (F.sum("passes").over(window) * 100.0 / total).alias(f"pass_rate_{days}d")]
+    return daily.select("source_id", "rule", "day", *rates).withColumn("falling", F.col("pass_rate_7d") < F.col("pass_rate_30d"))
+
+
+def trace_failed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed validation runs with the feeding systems that failed in the week before.
+
+    The latest failure of a feeding system before a run decides for it. Time is
+    cut into weeks, and a failure counts in its own and the next one, so that
+    a search reads two weeks of one system and never a whole history.
+    """
+    from pyspark.sql import Window
+
+    from fidelis.functions.measures import MICROS_PER_DAY
+    from fidelis.operators.lineage import current_flows
+
+    week = 7 * MICROS_PER_DAY
+    failed = read_table(spark, base_dir, "quality_runs").filter("NOT passed").select(
+        "run_id", "source_id", "run_at", F.unix_micros("run_at").alias("at")
+    )
+    flows = current_flows(read_table(spark, base_dir, "flow_requests")).filter("is_active AND from_id != to_id")
+    feeds = flows.select(F.col("from_id").alias("feeder"), F.col("to_id").alias("source_id")).distinct()
+    own_week = F.floor(F.col("at") / F.lit(week))
+    searches = failed.join(feeds, "source_id").select("feeder", own_week.alias("week"), "at", F.lit(0).alias("kind"), "run_id")
+    failures = failed.select(
+        F.col("source_id").alias("feeder"), F.explode(F.array(own_week, own_week + 1)).alias("week"), "at", F.lit(1).alias("kind"), "run_id"
+    )
+    # At the same time, searches sort before failures and so miss them.
+    before = Window.partitionBy("feeder", "week").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.max(F.when(F.col("kind") == 1, F.struct("at", "run_id"))).over(before)
+    found = searches.unionByName(failures).withColumn("latest", latest).filter("kind = 0")
+    recent = F.when(F.col("latest.at") >= F.col("at") - week, F.col("latest"))
+    traced = found.groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("int").alias("upstream_systems"),
+        F.array_sort(F.collect_list(F.when(recent.isNotNull(), F.col("feeder")))).alias("failed_upstream"),
+        F.max(recent).alias("latest"),
+    )
+    return failed.join(traced, "run_id", "left").select(
+        "run_id", "source_id", "run_at", F.coalesce("upstream_systems", F.lit(0)).alias("upstream_systems"),
+        F.coalesce("failed_upstream", F.array().cast("array<bigint>")).alias("failed_upstream"),
+        F.col("latest.run_id").alias("upstream_run_id"),
+    )

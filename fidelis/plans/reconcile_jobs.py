@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.measures import ts_lit
 from fidelis.functions.text import normalize_formula
 from fidelis.operators import reconcile as RC
-from fidelis.session import history_dir, job_dir, output_dir, run_name
+from fidelis.session import history_dir, job_dir, materialize, output_dir, run_name
 from fidelis.sources.tables import (
     append_history,
     read_table,
@@ -167,35 +167,38 @@ def sources_compared(spark: SparkSession, base_dir: str) -> DataFrame:
     return RC.sources_compared(_active_metrics(spark, base_dir), log)
 
 
+def _refreshed_flags(defs: DataFrame, chosen: DataFrame, log: DataFrame) -> DataFrame:
+    """Definitions with consistency flag and verification time renewed for the chosen metrics."""
+    blamed = log.select(F.col("metric_id").alias("_m"), F.col("source_b_id").alias("_s")).distinct()
+    ids = chosen.select(F.col("metric_id").alias("_chosen"))
+    j = defs.join(ids, F.col("metric_id") == F.col("_chosen"), "left").join(
+        blamed, (F.col("metric_id") == F.col("_m")) & (F.col("source_id") == F.col("_s")), "left"
+    )
+    is_chosen = F.col("_chosen").isNotNull()
+    renewed = {
+        "is_consistent": F.when(is_chosen, F.col("_s").isNull()).otherwise(F.col("is_consistent")),
+        "last_verified": F.when(is_chosen, ts_lit(RUN_AT)).otherwise(F.col("last_verified")),
+    }
+    return j.select(*[renewed.get(c, F.col(c)).alias(c) for c in defs.columns])
+
+
 def refresh_consistency_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recomputed consistency flag and verification time of every definition.
 
     The definitions are written as a new snapshot with the refreshed flags;
     the flags are returned from it.
     """
-    defs, metrics, _ = _inputs(spark, base_dir)
+    defs, _, _ = _inputs(spark, base_dir)
     _, log = _log(spark, base_dir)
-    blamed = log.select(F.col("metric_id").alias("_m"), F.col("source_b_id").alias("_s")).distinct()
-    active = metrics.where(F.col("is_active")).select(F.col("metric_id").alias("_am"))
-    j = defs.join(active, F.col("metric_id") == F.col("_am"), "left").join(
-        blamed, (F.col("metric_id") == F.col("_m")) & (F.col("source_id") == F.col("_s")), "left"
-    )
-    is_active = F.col("_am").isNotNull()
-    refreshed = j.select(
-        *[c for c in defs.columns if c not in ("is_consistent", "last_verified")],
-        F.when(is_active, F.col("_s").isNull()).otherwise(F.col("is_consistent")).alias("is_consistent"),
-        F.when(is_active, ts_lit(RUN_AT)).otherwise(F.col("last_verified")).alias("last_verified"),
-    ).select(*defs.columns)
+    refreshed = _refreshed_flags(defs, _active_metrics(spark, base_dir), log)
     stored = write_snapshot(refreshed, f"{output_dir(spark, 'refresh_consistency_flags', base_dir, RECONCILIATION_INPUTS)}/metric_definitions")
     return stored.select("definition_id", "is_consistent", "last_verified")
 
 
-def _run_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    prep, log = _log(spark, base_dir)
-    active = _active_metrics(spark, base_dir)
-    scores = RC.consistency_scores(active, prep, log)
-    adv = RC.advice(active, prep, log)
-    compared = RC.sources_compared(active, log)
+def _run_records(chosen: DataFrame, prep: DataFrame, log: DataFrame) -> DataFrame:
+    scores = RC.consistency_scores(chosen, prep, log)
+    adv = RC.advice(chosen, prep, log)
+    compared = RC.sources_compared(chosen, log)
     nested = log.groupBy("metric_id").agg(
         F.array_sort(
             F.collect_list(F.struct("seq", "divergence_type", "severity", "source_a_id", "source_b_id"))
@@ -222,13 +225,44 @@ def reconciliation_run_records(spark: SparkSession, base_dir: str) -> DataFrame:
     date, once per run, and returned from the stored rows.
     """
     return append_history(
-        _run_records(spark, base_dir),
+        _run_records(_active_metrics(spark, base_dir), *_log(spark, base_dir)),
         history_dir(spark, "reconciliation_history"),
         run_name(spark, base_dir, RECONCILIATION_INPUTS, RUN_AT, RUN_LAYOUT),
         run_partition(RUN_AT),
     )
 
 
+def reconcile_metrics(spark: SparkSession, base_dir: str, chosen: DataFrame) -> DataFrame:
+    """Reconcile the metrics whose ``metric_id`` is in ``chosen``, active or not, each once.
+
+    Their run records join the reconciliation history, and the definitions are
+    written as a new snapshot in which only theirs have a new consistency flag.
+    """
+    defs, metrics, systems = _inputs(spark, base_dir)
+    ids = materialize(metrics.select("metric_id").join(chosen.select("metric_id"), "metric_id", "left_semi"))
+    # One number for the choice, whatever its size, names the run.
+    choice = ids.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("metric_id"))).first()
+    prep = materialize(RC.prepare(defs.join(ids, "metric_id", "left_semi"), metrics, systems))
+    log = materialize(RC.divergence_log(prep))
+    out_dir = output_dir(spark, "reconcile_metrics", base_dir, RECONCILIATION_INPUTS, RUN_LAYOUT, tuple(choice))
+    write_snapshot(_refreshed_flags(defs, ids, log), f"{out_dir}/metric_definitions")
+    return append_history(
+        _run_records(ids, prep, log),
+        history_dir(spark, "reconciliation_history"),
+        run_name(spark, base_dir, RECONCILIATION_INPUTS, RUN_AT, RUN_LAYOUT, tuple(choice)),
+        run_partition(RUN_AT),
+    )
+
+
+def reconcile_metrics_on_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconciliation of all inactive metrics, for a look before one of them is used again."""
+    inactive = read_table(spark, base_dir, "metric_catalog").filter("NOT is_active")
+    return reconcile_metrics(spark, base_dir, inactive).select(
+        "metric_id", "status", "total_sources", "consistent_sources", "divergent_sources", "consistency_score",
+        F.size("divergences").cast("long").alias("finding_count"), "advice",
+    )
+
+
 def reconciliation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics analysed, divergent and partial metrics, and findings of one run.
 

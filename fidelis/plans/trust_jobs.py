@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fidelis.functions.measures import round2, ts_lit, utc_date
 from fidelis.operators import trust as T
+from fidelis.operators.monitoring import latest_by
 from fidelis.plans import customer_rules as R
 from fidelis.session import history_dir, run_name
 from fidelis.sources.tables import append_history, read_table, run_partition
@@ -142,3 +143,28 @@ def grouped_trust_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
         round2(F.col("accuracy")).alias("accuracy"),
         round2(F.col("uniqueness")).alias("uniqueness"),
     )
+
+
+def resolve_customer_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per customer: every field from the most trusted system that has it, and which fields disagree.
+
+    All of it is one aggregate per customer, so a customer with a third of all
+    records is combined before the shuffle like any other.
+    """
+    score = F.when(~F.isnan("overall_score"), F.col("overall_score") + 0.0)
+    trust = latest_by(
+        read_table(spark, base_dir, "trust_history").withColumn("trust", score), ["source_id"], "calculated_at", "score_id", ["trust"]
+    )
+    records = _records(spark, base_dir).filter("customer_id IS NOT NULL").join(trust, "source_id", "left")
+    found = {
+        "revenue": ~F.isnan("revenue"), "order_count": F.lit(True), "customer_segment": F.length(F.trim("customer_segment")) > 0,
+        "last_purchase_date": F.lit(True), "country_code": F.length(F.trim("country_code")) > 0, "email": F.length(F.trim("email")) > 0,
+    }
+    values = {c: F.when(has, F.col(c)) for c, has in found.items()}
+    # Nulls are the smallest, so systems without a score come last.
+    preferred = [F.col("trust"), -F.col("source_id"), F.col("updated_at")]
+    best = [F.max(F.when(v.isNotNull(), F.struct(*preferred, v.alias("value")))).getField("value").alias(c) for c, v in values.items()]
+    differ = [F.when(F.min(v) != F.max(v), F.lit(c)) for c, v in sorted(values.items())]
+    return records.groupBy("customer_id").agg(
+        *best, F.count_distinct("source_id").alias("systems"), F.array_compact(F.array(*differ)).alias("conflicting_fields")
+    )

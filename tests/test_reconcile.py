@@ -215,3 +215,18 @@ def test_system_divergence_ranking_matches_model(spark, sf0001, expected):
     ranked = sorted(rows, key=lambda r: r.rank)
     keys = [(-r.blamed_definitions, -r.findings, r.source_id) for r in ranked]
     assert keys == sorted(keys)
+
+
+def test_chosen_metrics_score_as_in_a_whole_run(spark, sf0001):
+    chosen = J.reconcile_metrics(spark, sf0001, J._active_metrics(spark, sf0001)).collect()
+    whole = {r.metric_id: r for r in J.reconciliation_run_records(spark, sf0001).collect()}
+    assert {r.metric_id: r for r in chosen} == whole and len(chosen) == len(whole)
+    one = spark.createDataFrame([(1,), (1,)], "metric_id long")
+    assert [r for r in J.reconcile_metrics(spark, sf0001, one).collect()] == [whole[1]]
+
+
+def test_inactive_metrics_reconcile_on_request(spark, sf0001):
+    got = J.reconcile_metrics_on_request(spark, sf0001)
+    inactive = spark.read.parquet(f"{sf0001}/metric_catalog.parquet").filter("NOT is_active")
+    assert {r.metric_id for r in got.collect()} == {r.metric_id for r in inactive.collect()}
+    assert got.count() == inactive.count()
