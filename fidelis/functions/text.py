@@ -51,8 +51,15 @@ def name_key(c: Column) -> Column:
 
 @pandas_udf(DoubleType())
 def gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Vectorised over Arrow batches: ratio of each (a, b) pair; both empty gives 1."""
-    return pd.Series(
-        [difflib.SequenceMatcher(None, x or "", y or "").ratio() for x, y in zip(a, b)],
-        dtype="float64",
-    )
+    """Vectorised over Arrow batches: ratio of each (a, b) pair; both empty gives 1.
+
+    The matcher indexes its second text, so rows sorted by ``b`` index each text once.
+    """
+    matcher = difflib.SequenceMatcher(None, "", "")
+    ratios = []
+    for first, second in zip(a.fillna(""), b.fillna("")):
+        if second != matcher.b:
+            matcher.set_seq2(second)
+        matcher.set_seq1(first)
+        ratios.append(matcher.ratio())
+    return pd.Series(ratios, dtype="float64")

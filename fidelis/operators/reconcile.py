@@ -97,6 +97,7 @@ def with_similarity(
         .select(F.col(a).alias("_sa"), F.col(b).alias("_sb"))
         .distinct()
         .repartition(slots, "_sa", "_sb")
+        .sortWithinPartitions("_sb")
         .withColumn("_sim", gestalt_ratio(F.col("_sa"), F.col("_sb")))
     )
     joined = df.join(pairs, (F.col(a) == F.col("_sa")) & (F.col(b) == F.col("_sb")), "left")
