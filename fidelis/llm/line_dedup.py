@@ -7,6 +7,10 @@ that line up are deleted from the later document.
 Each shared line points to the first document that has it, so there are never
 more pairs than lines, also where thousands of documents share a text. One rare
 line is enough for a pair; frequent lines, such as standard phrases, need company.
+
+An alignment with one document cannot show what others hold, and it leaves blocks
+that stand in another order. So every shortest run of lines that is long enough to
+be removed is also looked up by its hash, however many documents hold it.
 """
 
 from __future__ import annotations
@@ -16,15 +20,17 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fidelis.llm import words
 from fidelis.llm.columns import SPACE_RUN
 from fidelis.session import materialize
 from fidelis.sources.tables import read_table
 
-# A line in at most this many documents is rare.
+# A line in at most this many documents is rare: it pairs two documents by itself.
 RARE = 20
 # Blocks with fewer words stay: they need not be copies.
 LEAST_WORDS = 8
@@ -94,6 +100,47 @@ def _pairs(texts: DataFrame) -> DataFrame:
     return links.agg(F.min("docs").alias("rarest"), F.count(F.lit(1)).alias("n")).filter((F.col("rarest") <= RARE) | (F.col("n") > 1))
 
 
+def shortest_runs(sizes: np.ndarray, begins: np.ndarray, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of lines start and stop that reach ``least_words`` words with no line to spare.
+
+    ``sizes`` has the words per line of several texts, ``begins`` where each
+    text begins (one more than texts). There is one run from each line on and
+    one up to each line, so any block with enough words is covered by runs inside it.
+    """
+    total = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes, dtype=np.int64)])
+    line = np.arange(len(sizes))
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    stops = np.searchsorted(total, total[:-1] + least_words)
+    starts = np.searchsorted(total, total[1:] - least_words, side="right") - 1
+    onward, upto = stops <= begins[text + 1], starts >= begins[text]
+    runs = np.unique(np.stack([np.r_[line[onward], starts[upto]], np.r_[stops[onward], line[upto] + 1]]), axis=1)
+    return runs[0], runs[1]
+
+
+def _hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            begins = np.concatenate([[0], np.cumsum(part["lines"].value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+            lines, sizes = (part[c].flatten().to_numpy(zero_copy_only=False) for c in ("lines", "sizes"))
+            starts, stops = shortest_runs(sizes, begins)
+            text = np.searchsorted(begins, starts, side="right") - 1
+            run = words.span_hashes(lines.view(np.uint64), starts, stops).view(np.int64)
+            places = [pa.array(x - begins[text], pa.int32()) for x in (starts, stops - 1)]
+            ids = [part[c].take(pa.array(text)) for c in ("doc_id", "text_key")]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(run), *places], ["doc_id", "text_key", "run", "first_line", "last_line"])
+
+
+def _held_earlier(texts: DataFrame) -> DataFrame:
+    """Lines in runs that a document with a smaller id holds too: (doc_id, text_key, removed)."""
+    runs = texts.select("doc_id", "text_key", "lines", "sizes").mapInArrow(
+        _hash_runs, "doc_id long, text_key long, run long, first_line int, last_line int"
+    )
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    held = runs.join(shared.select("run", "first"), "run").filter("first < doc_id")
+    return held.select("doc_id", "text_key", F.sequence("first_line", "last_line").alias("removed"))
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every document without blocks of lines that an earlier one holds.
 
@@ -113,7 +160,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     ))
     earlier = texts.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier"))
     pairs = _pairs(texts).select("first", "doc_id").join(texts, "doc_id").join(earlier, "first")
-    found = pairs.mapInArrow(_align, "doc_id long, text_key long, removed array<int>").filter("size(removed) > 0")
+    found = pairs.mapInArrow(_align, "doc_id long, text_key long, removed array<int>").filter("size(removed) > 0").union(_held_earlier(texts))
     removed = found.groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
     marked = keyed.join(removed.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")

@@ -101,6 +101,13 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix((total[size:] - total[:-size]) * back)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Like ``window_hashes``, for the stretches from ``starts`` up to but without ``stops``, of any lengths."""
+    powers = _powers(BASE, 1 << len(hashes).bit_length())
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[: len(hashes)], dtype=np.uint64)])
+    return mix((total[stops] - total[starts]) * _powers(INVERSE, 1 << len(hashes).bit_length())[starts])
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 * BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``most_bytes`` (one row at least)."""
     if not batch.num_rows:

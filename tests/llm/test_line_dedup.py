@@ -1,29 +1,32 @@
-"""Line blocks removed by alignment, against aligning every pair that shares lines."""
+"""Line blocks removed, against comparing and aligning every pair of documents that share a line."""
 
 import random
 from collections import Counter, defaultdict
+from itertools import groupby
 
 from fidelis.llm import line_dedup as ld
 from tests.llm.rows import SCHEMA, documents, frame, words
 
 
 def brute(rows):
+    """Lines in blocks of enough words that any earlier document holds, and what aligning each such pair removes."""
     lines = {r[0]: [x.strip(" \t\r\v\f") for x in r[1].split("\n")] for r in rows if r[0] is not None and r[1] is not None}
-    holders = defaultdict(list)
-    for r in rows:
-        if r[0] in lines:
-            for line in set(lines[r[0]]):
-                holders[line].append(r[0])
-    removed = defaultdict(set)
+    sizes = {d: [len(words(x)) for x in mine] for d, mine in lines.items()}
+    holders = defaultdict(set)
     for d, mine in lines.items():
-        shared = defaultdict(list)
-        for line in set(mine):
-            if line and min(holders[line]) < d:
-                shared[min(holders[line])].append(len(holders[line]))
-        for first, counts in shared.items():
-            if min(counts) <= ld.RARE or len(counts) > 1:
-                removed[d] |= set(ld.repeated_lines(lines[first], mine, [len(words(x)) for x in mine]))
-    return removed
+        for line in mine:
+            holders[line].add(d)
+    held, aligned = defaultdict(set), defaultdict(set)
+    for d, mine in lines.items():
+        for other in {o for line in mine if line for o in holders[line] if o < d}:
+            aligned[d] |= set(ld.repeated_lines(lines[other], mine, sizes[d]))
+            for shift in range(-len(mine) + 1, len(lines[other])):
+                same = [j for j in range(len(mine)) if 0 <= j + shift < len(lines[other]) and mine[j] == lines[other][j + shift]]
+                for _, block in groupby(enumerate(same), key=lambda x: x[1] - x[0]):
+                    block = [j for _, j in block]
+                    if sum(sizes[d][j] for j in block) >= ld.LEAST_WORDS:
+                        held[d] |= set(block)
+    return held, aligned
 
 
 def test_patience_alignment():
@@ -48,7 +51,8 @@ def test_removes_copied_blocks_only(spark):
             text += [f"own line {rnd.random()}", *stock[a : a + rnd.randrange(6)], rnd.choice(["", "  "])]
         rows.append((1000 - i, "\n".join(text), "en", "a", ""))
     unique = [r for i, r in enumerate(rows) if r not in rows[:i]]
-    removed = brute(rows)
+    removed, aligned = brute(rows)
+    assert all(aligned[d] <= removed[d] for d in aligned)
     got = ld.remove_repeated_lines(frame(spark, rows)).collect()
     assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
     texts = {r[0]: r[1] for r in unique}
@@ -60,11 +64,11 @@ def test_removes_copied_blocks_only(spark):
         assert r.kept_text == (None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
 
 
-def test_a_frequent_line_alone_stays_and_a_rare_one_goes(spark):
+def test_a_long_line_goes_however_many_documents_hold_it(spark):
     frequent, rare = (f"this {kind} line is the same in every document that holds it" for kind in ("frequent", "rare"))
     rows = [(i, f"own {i}\n{frequent if i < 30 else rare}", "en", "a", "") for i in range(33)]
     got = {r.doc_id: r.n_removed for r in ld.remove_repeated_lines(frame(spark, rows)).collect()}
-    assert got == {i: int(i > 30) for i in range(33)}
+    assert got == {i: int(i not in (0, 30)) for i in range(33)}
 
 
 def test_empty_table(spark):
