@@ -71,5 +71,11 @@ def test_a_long_line_goes_however_many_documents_hold_it(spark):
     assert got == {i: int(i not in (0, 30)) for i in range(33)}
 
 
+def test_a_block_goes_whose_lines_stand_scattered_in_earlier_documents(spark):
+    texts = ["one short line here\nown a", "own b\nanother five word line here", *["one short line here\nanother five word line here\nown " + x for x in "cd"]]
+    got = ld.remove_repeated_lines(frame(spark, [(i, x, "en", "a", "") for i, x in enumerate(texts)])).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0, 3: 2}
+
+
 def test_empty_table(spark):
     assert ld.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
