@@ -17,6 +17,9 @@ from fidelis.sources.tables import read_table
 
 FEWEST_WORDS = 50
 MOST_REPEATED = 0.5
+# More than one symbol in so many words, or one repeated line in so many lines, is junk.
+WORDS_PER_SYMBOL = 10
+LINES_PER_REPEAT = 3
 MOST_FAILING = 0.8
 SYMBOLS = "#*$%&|<>"
 
@@ -57,6 +60,7 @@ def measures(text: Column) -> Column:
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+            F.size(lines).cast("long").alias("n_lines"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(w).cast("long").alias("n_repeat_words"),
         ),
@@ -68,6 +72,11 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < FEWEST_WORDS) | (100 * m["n_repeat_words"] > int(100 * MOST_REPEATED) * m["n_words"])
 
 
+def failed(m: Column) -> Column:
+    """Whether a document fails any rule: ``base_failed``, many symbols, or many lines that repeat earlier ones."""
+    return base_failed(m) | (WORDS_PER_SYMBOL * m["n_symbols"] > m["n_words"]) | (LINES_PER_REPEAT * m["n_dup_lines"] > m["n_lines"])
+
+
 def host_verdicts(checked: DataFrame, most_failing: float = MOST_FAILING) -> DataFrame:
     """Judge each host from rows of ``source`` and ``failed``.
 
@@ -102,19 +111,20 @@ def keep_good_documents(docs: DataFrame, most_failing: float = MOST_FAILING) ->
     ``docs`` needs ``text`` and ``source``, either of them null; documents
     without a source form one host.
     """
-    rows = docs.select(F.struct("*").alias("doc"), "source", base_failed(measures(F.col("text"))).alias("failed"))
+    rows = docs.select(F.struct("*").alias("doc"), "source", let(measures(F.col("text")), failed).alias("failed"))
     judged = join_by_source(rows.filter(~F.col("failed")), host_verdicts(rows, most_failing).select("source", "host_kept"))
     return judged.filter("host_kept").select("doc.*")
 
 
 def quality_report(docs: DataFrame, most_failing: float = MOST_FAILING) -> DataFrame:
-    """Measures of every document, its own verdict, and the verdict after its host's."""
+    """Measures of every document, whether it fails the base rules, and the verdict after all rules and its host's."""
     measured = docs.select("doc_id", "source", measures(F.col("text")).alias("m"))
-    checked = materialize(measured.select("doc_id", "source", "m.*", base_failed(F.col("m")).alias("base_failed")))
-    hosts = host_verdicts(checked.withColumnRenamed("base_failed", "failed"), most_failing)
+    m = F.col("m")
+    checked = materialize(measured.select("doc_id", "source", "m.*", base_failed(m).alias("base_failed"), failed(m).alias("failed")))
+    hosts = host_verdicts(checked, most_failing)
     return join_by_source(checked, hosts.select("source", "host_rate", "host_kept")).select(
         "doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        "host_rate", (~F.col("base_failed") & F.col("host_kept")).alias("kept"),
+        "host_rate", (~F.col("failed") & F.col("host_kept")).alias("kept"),
     )
 
 

@@ -43,6 +43,23 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_does_not(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, r in report.items() if r.kept}
 
 
+def test_symbols_and_repeated_lines_fail_documents_and_hosts(spark):
+    good = [f"word{i}" for i in range(60)]
+    parts = [" ".join(good[i : i + 10]) for i in range(0, 60, 10)]
+    # Junk made up for the test.
+    texts = {0: " ".join(good) + " #*$%&|", 1: " ".join(good) + " #*$%&|<>"}
+    texts |= {k: "\n".join(x + "\nmenu" * (i < k + 2) for i, x in enumerate(parts)) for k in (2, 3)}
+    rows = [(i, text, "en", "a", "") for i, text in texts.items()]
+    rows += [(10 + i, texts[1], "en", "junk", "") for i in range(99)] + [(200, texts[0], "en", "junk", "")]
+    rows += [(300 + i, texts[0], "en", f"good{i % 4}", "") for i in range(400)]
+    docs = frame(spark, rows)
+    report = {r.doc_id: r for r in host_rules.quality_report(docs).collect()}
+    assert not any(r.base_failed for r in report.values())
+    assert [report[i].kept for i in texts] == [True, False, True, False]
+    assert report[200].host_rate > host_rules.MOST_FAILING and not report[200].kept
+    assert {r.doc_id for r in host_rules.keep_good_documents(docs).collect()} == {d for d, r in report.items() if r.kept}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert host_rules.quality_report(empty).count() == 0
