@@ -7,6 +7,9 @@ over that of all shingles of both, where shingles that many items share weigh le
 
 A window that shares no shingle with any item cannot match, so only windows
 around shared shingles are hashed; this loses nothing and spares most texts.
+
+A text shorter than an item is a single window. It is compared with all longer
+items that share a shingle with it, without fingerprints.
 """
 
 from __future__ import annotations
@@ -90,6 +93,9 @@ class Items:
     rare_weight: float
     sizes_of: np.ndarray  # (place of a shingle in known) << LENGTH_BITS | length of an item that has it, sorted
     by_size: dict[int, tuple[np.ndarray, HammingIndex]]
+    sizes: np.ndarray
+    holders: np.ndarray  # (place of a shingle in known) << LENGTH_BITS | place of an item that has it, sorted
+    own_weights: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table, radius: int = RADIUS) -> Items:
@@ -107,7 +113,11 @@ class Items:
         index = {n: (np.array([i for i, _ in x]), HammingIndex(np.array([p for _, p in x], np.uint64), radius)) for n, x in prints.items()}
         holders = [np.searchsorted(known, own) << LENGTH_BITS | size for own, size in zip(sets, sizes)]
         sizes_of = np.unique(np.concatenate([*holders, np.zeros(0, np.int64)]))
-        return cls(ids, sets, known, np.log1p(len(ids) / held), float(np.log1p(len(ids))), sizes_of, index)
+        weights = np.log1p(len(ids) / held)
+        places = [np.searchsorted(known, own) for own in sets]
+        holders = np.sort(np.concatenate([*(at << LENGTH_BITS | i for i, at in enumerate(places)), np.zeros(0, np.int64)]))
+        own_weights = np.array([weights[at].sum() for at in places])
+        return cls(ids, sets, known, weights, float(np.log1p(len(ids))), sizes_of, index, np.array(sizes), holders, own_weights)
 
     def hits_by_size(self, hits: np.ndarray, shingles: np.ndarray) -> dict[int, np.ndarray]:
         """Places of known shingles by the length of the items that have them."""
@@ -124,7 +134,19 @@ class Items:
     def similarity(self, item: int, window: np.ndarray) -> float:
         window, own = np.unique(window), self.shingles[item]
         shared = self.weight(np.intersect1d(own, window, assume_unique=True))
-        return shared / (self.weight(own) + self.weight(window) - shared)
+        # Rounded, so that sums of floats do not push a similarity of exactly the threshold below it.
+        return round(shared / (self.weight(own) + self.weight(window) - shared), 12)
+
+    def longer_alike(self, n_words: int, window: np.ndarray) -> list[int]:
+        """Items of more than ``n_words`` words that are similar enough to a whole text with these shingles."""
+        window = np.unique(window)
+        known = np.minimum(np.searchsorted(self.known, window), len(self.known) - 1)
+        known = known[self.known[known] == window]
+        low, high = np.searchsorted(self.holders, known << LENGTH_BITS), np.searchsorted(self.holders, (known + 1) << LENGTH_BITS)
+        item = self.holders[np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - high, high - low)] & ((1 << LENGTH_BITS) - 1)
+        shared = np.bincount(item, np.repeat(self.weights[known], high - low), len(self.ids))
+        alike = shared >= (LEAST_SIMILARITY - 1e-9) * (self.own_weights + self.weight(window) - shared)
+        return np.flatnonzero(alike & (self.sizes > n_words)).tolist()
 
     def search(self, hashes: np.ndarray, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """The most similar window of a text for each item it matches: (similarity, first word, last word).
@@ -149,6 +171,11 @@ class Items:
                     score = self.similarity(item, shingles[start : start + size - SHINGLE_WORDS + 1])
                     if score >= LEAST_SIMILARITY and score > found.get(item, (0,))[0]:
                         found[item] = (score, start, start + size - 1)
+        if len(hashes) < max(self.by_size):
+            for item in self.longer_alike(len(hashes), shingles):
+                score = self.similarity(item, shingles)
+                if score >= LEAST_SIMILARITY:
+                    found[item] = (score, 0, len(hashes) - 1)
         return found
 
 

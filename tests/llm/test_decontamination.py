@@ -41,6 +41,7 @@ def test_finds_copies_and_near_copies(spark):
         cut = rnd.choice([0, 0, 1, len(item) // 2])
         at = rnd.randrange(len(w) + 1)
         rows.append((1000 + i, " ".join(w[:at] + item[cut:] + w[at:]), "en", "a", ""))
+        rows.append((2000 + i, " ".join(texts[i % 40][rnd.randrange(1 + len(texts[i % 40]) // 3) :]), "en", "a", ""))
     bench = spark.createDataFrame([(k, " ".join(w) or None) for k, w in texts.items()], "item_id long, text string")
     items = {k: grams(w) for k, w in texts.items() if len(w) >= 5}
     weight, want = weighted(items), {}
@@ -48,9 +49,9 @@ def test_finds_copies_and_near_copies(spark):
         w = words((r[1] or "").lower())
         for k, own in items.items():
             n = len(texts[k])
-            near = {i for i in range(max(len(w) - n + 1, 0)) if own & grams(w[i : i + n])} if own & grams(w) else ()
+            near = {i for i in range(max(len(w) - n + 1, 1)) if own & grams(w[i : i + n])} if own & grams(w) else ()
             best = max((weight(own & g) / weight(own | g) for g in (grams(w[i : i + n]) for i in near)), default=0)
-            if best >= 0.75:
+            if round(best, 12) >= 0.75:
                 want[r[0], k] = best
     docs = frame(spark, rows)
     found = dc.find_benchmark_passages(docs, bench)
@@ -62,6 +63,14 @@ def test_finds_copies_and_near_copies(spark):
     assert clean.count() == len(rows) - len({d for d, _ in want})
 
 
+def test_a_text_shorter_than_the_item_matches(spark):
+    item = [f"word{i}" for i in range(59)]
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, "another item of some length")], "item_id long, text string")
+    docs = frame(spark, [(k, " ".join(item[:-k]), "en", "a", "") for k in (1, 13, 14, 50)])
+    got = {r.doc_id: (r.item_id, r.first_word, r.last_word) for r in dc.find_benchmark_passages(docs, bench).collect()}
+    assert got == {1: (1, 0, 57), 13: (1, 0, 45)}
+
+
 def test_empty_tables(spark):
     docs, none = frame(spark, documents(3)), spark.createDataFrame([], "item_id long, text string")
     assert dc.find_benchmark_passages(docs, none).count() == 0
