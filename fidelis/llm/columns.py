@@ -23,12 +23,16 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked to be sent to all tasks if its count is small."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def join_by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     """Add a table with one row per ``source`` to ``rows`` (null matches null).
 
     The table is stored first and sent to all tasks only if it is small by
     count, so large texts are not shuffled; beyond that it is a plain join.
     """
-    stored = materialize(per_source.withColumnRenamed("source", "_source"))
-    small = F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
-    return rows.join(small, rows["source"].eqNullSafe(small["_source"]), "left").drop("_source")
+    few = small(materialize(per_source.withColumnRenamed("source", "_source")))
+    return rows.join(few, rows["source"].eqNullSafe(few["_source"]), "left").drop("_source")
