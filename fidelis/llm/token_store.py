@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,74 +28,110 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fidelis.llm.key_index import KeyIndex
-from fidelis.llm.words import mix
+from fidelis.llm.words import mix, slices
 from fidelis.session import materialize, shared_dir
 from fidelis.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-# Words whose ids a Python worker remembers.
+# Words, and letters without their endings, whose ids a Python worker remembers; at most twice as many.
 REMEMBERED_WORDS = 400_000
+REMEMBERED_LETTERS = 250_000
+TEXT_BYTES = 4 << 20  # texts encoded together, and parts of longer ones
 SHARDS = "place int, path string, first_id long, last_id long, n_docs long, n_ids long"
 READ_BYTES = 16 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+class Memory:
+    """Values by key. When it is full, keys not used since it was last full are forgotten."""
+
+    def __init__(self, size: int):
+        self.size, self.recent, self.older = size, {}, {}
+
+    def missing(self, keys: set) -> list:
+        """Those of ``keys`` without a value; all others are then in ``recent``."""
+        unknown = []
+        for key in keys - self.recent.keys():
+            if key in self.older:
+                self.recent[key] = self.older[key]
+            else:
+                unknown.append(key)
+        return unknown
+
+    def forget(self) -> None:
+        if len(self.recent) > self.size:
+            self.recent, self.older = {}, self.recent
 
 
 class Encoder:
     """Encodes texts word by word with a tokenizer that drops white space, remembering words.
 
-    Where letters and a full stop or comma after them are encoded apart, as a
-    sample shows at the start, words are looked up without case and such tails.
+    Most new words are letters with punctuation after them. Where the tokenizer encodes the two apart and
+    without case, as a sample shows at the start, letters and endings are remembered apart as well.
     """
 
+    ACCENTED = "\u00DF-\u00F6\u00F8-\u00FF"
+    LETTERS_AND_END = re.compile(rf"([a-z{ACCENTED}]+)([!-&(-/:-@\[-`{{-~]*)(?= |$)|[^ ]+")
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, bytes] = {}
-        sample = ["Water", "sT", "re", "Llama"]
+        self.words, self.letters, self.ends = Memory(REMEMBERED_WORDS), Memory(REMEMBERED_LETTERS), Memory(REMEMBERED_LETTERS)
+        # How the model spells letters beyond ASCII.
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda x: [(x,)]
+        self.spelling = {c: "".join(part[0] for part in spell(chr(c))) for c in range(0xDF, 0x100)}
+        sample = ["Water", "sT", "re", "Llama", "\u00C9t\u00E9", "\u00FF\u00DF"]
         self.simple = all(
-            self._ids([w + tail]) == [self._model_ids(w.lower()) + self._ids([tail])[0]] for w in sample for tail in (".", ",", ".,")
+            self._ids([w + end])[0] == b"".join([*self._letter_ids([w.lower()]), *self._ids([end])])
+            for w in sample for end in ("", ".", ",", ".,", "%%%", ")&#")
         )
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _model_ids(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
-
-    def _learn(self, new: list[bytes]) -> dict[bytes, bytes]:
-        out, rest = {}, []
-        for word in new:
-            core = word.rstrip(b".,")
-            if not (self.simple and core.isalpha()):
-                rest.append(word)
-                continue
-            folded = core.lower()
-            ids = self.known.get(folded) or out.get(folded)
-            if ids is None:
-                ids = out[folded] = np.array(self._model_ids(folded.decode()), self.dtype).tobytes()
-            if len(core) < len(word):
-                tail = word[len(core) :]
-                if tail not in self.known:
-                    self.known[tail] = np.array(self._ids([tail.decode()])[0], self.dtype).tobytes()
-                ids += self.known[tail]
-            out[word] = ids
-        for word, ids in zip(rest, self._ids([w.decode() for w in rest])):
-            out[word] = np.array(ids, self.dtype).tobytes()
-        return out
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+
+    def _letter_ids(self, words: list[str]) -> list[bytes]:
+        tokenize, spelling = self.tokenizer.model.tokenize, self.spelling
+        ids = [[t.id for t in tokenize(w if w.isascii() else w.translate(spelling))] for w in words]
+        data = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
+        stops = [n * self.dtype.itemsize for n in accumulate(map(len, ids))]
+        return [data[a:b] for a, b in zip([0, *stops], stops)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        if not new:
+            return
+        parts = self.LETTERS_AND_END.findall(b" ".join(new).decode().lower()) if self.simple else [("", "")] * len(new)
+        for memory, found, ids in ((self.letters, {p[0] for p in parts}, self._letter_ids), (self.ends, {p[1] for p in parts}, self._ids)):
+            unknown = memory.missing(found)
+            memory.recent.update(zip(unknown, ids(unknown), strict=True))
+        letters, ends = self.letters.recent, self.ends.recent
+        self.words.recent.update({w: letters[a] + ends[b] for w, (a, b) in zip(new, parts, strict=True) if a})
+        rest = [w for w, (a, _) in zip(new, parts) if not a]
+        self.words.recent.update(zip(rest, self._ids([w.decode() for w in rest]), strict=True))
+        self.letters.forget()
+        self.ends.forget()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as bytes of ``dtype``."""
         split = [t.split() for t in texts]
-        new = self._learn(list({w for words in split for w in words if w not in self.known}))
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known |= new
-            new = self.known
-        elif new:
-            return [b"".join([self.known.get(w) or new.get(w, b"") for w in words]) for words in split]
-        return [b"".join([self.known[w] for w in words]) for words in split]
+        self._learn(self.words.missing(set(chain.from_iterable(split))))
+        known = self.words.recent
+        encoded = [b"".join([known[w] for w in words]) for words in split]
+        self.words.forget()
+        return encoded
+
+    def encode_long(self, text: bytes) -> Iterator[bytes]:
+        """The ids of one text of any length, in parts cut at white space."""
+        at = 0
+        while at < len(text):
+            gap = SPACE.search(text, at + TEXT_BYTES)
+            end = gap.start() if gap else len(text)
+            yield self.encode([text[at:end]])[0]
+            at = end
 
 
 @lru_cache(maxsize=1)
@@ -117,11 +154,12 @@ def _write_shards(folder: str, definition: str, end_id: int):
             if batch.num_rows and out is None:
                 system, path = _open(name)
                 out = system.open_output_stream(f"{path}.ids")
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                payloads = [p + end for p in encoder.encode([t or b"" for t in part["text"].to_pylist()])]
-                lengths += [len(p) // encoder.dtype.itemsize for p in payloads]
-                out.write(b"".join(payloads))
+            for part in slices(batch, "text", TEXT_BYTES):
+                texts = [t or b"" for t in part["text"].to_pylist()]
+                parts = ([p] for p in encoder.encode(texts)) if len(texts) > 1 else [encoder.encode_long(texts[0])]
+                for encoded in parts:
+                    lengths.append(sum(map(out.write, encoded)) // encoder.dtype.itemsize + 1)
+                    out.write(end)
             ids.append(batch["doc_id"])
         if out is None:
             return

@@ -36,6 +36,19 @@ def test_words_encode_as_in_whole_texts():
         assert got == [ids_of(t)[:-1] for t in texts]
 
 
+def test_a_full_memory_changes_nothing(monkeypatch):
+    monkeypatch.setattr(ts, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(ts, "REMEMBERED_LETTERS", 2)
+    monkeypatch.setattr(ts, "TEXT_BYTES", 40)
+    texts = [f"Été{i % 5}% word{chr(97 + i % 9)}, the end... {i % 3} æß ÷× naïve)" for i in range(60)]
+    encoder = ts.Encoder(open(FILE, encoding="utf-8").read())
+    got = [encoder.encode([t.encode()])[0] for t in texts]
+    assert [np.frombuffer(b, encoder.dtype).tolist() for b in got] == [ids_of(t)[:-1] for t in texts]
+    long = " ".join(texts)
+    parts = list(encoder.encode_long(long.encode()))
+    assert len(parts) > 20 and np.frombuffer(b"".join(parts), encoder.dtype).tolist() == ids_of(long)[:-1]
+
+
 def test_round_trip_in_order(spark):
     rows = documents(30)
     shards = ts.write_token_store(frame(spark, rows), FILE)
