@@ -22,12 +22,18 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "customer_records")
 
 
-def trust_history_rows(scores: DataFrame, calculated_at: str, weights: dict[str, float]) -> DataFrame:
-    """Trust scores laid out as trust history rows: six dimension columns, issues, metadata, time."""
+def trust_history_rows(
+    scores: DataFrame, calculated_at: str, weights: dict[str, float], noted: tuple[str, ...] = ()
+) -> DataFrame:
+    """Trust scores laid out as trust history rows: six dimension columns, issues, metadata, time.
+
+    The columns ``noted`` go into the metadata.
+    """
     meta = F.to_json(
         F.struct(
             F.col("row_count").alias("row_count"),
             F.create_map(*[x for d, w in weights.items() for x in (F.lit(d), F.lit(w))]).alias("weights"),
+            *noted,
         )
     )
     return scores.select(

@@ -91,9 +91,16 @@ def run_name(spark: SparkSession, base_dir: str, tables: list[str], run_at: str,
 
     A repeated run has the same name and adds nothing; other inputs or rules make another run.
     """
-    from fidelis.sources.tables import run_key, table_fingerprint
+    from fidelis.sources.tables import table_fingerprint
+
+    return input_run_name(table_fingerprint(spark, base_dir, tables), run_at, *rules)
+
+
+def input_run_name(fingerprint: str, run_at: str, *rules: object) -> str:
+    """``run_name`` for inputs that are no tables, given their fingerprint."""
+    from fidelis.sources.tables import run_key
 
-    return f"{run_key(run_at)}-{_digest(table_fingerprint(spark, base_dir, tables), *map(repr, rules))}"
+    return f"{run_key(run_at)}-{_digest(fingerprint, *map(repr, rules))}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

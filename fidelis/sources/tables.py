@@ -98,15 +98,16 @@ def table_fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> s
     Results derived from these tables can be stored under this fingerprint
     and reused until a table is rewritten.
     """
-    parts = []
-    for name in names:
-        path = f"{base_dir.rstrip('/')}/{name}.parquet"
-        hpath, fs = _fs(spark, path)
-        summary = fs.getContentSummary(hpath)
-        newest = fs.getFileStatus(hpath).getModificationTime()
-        if fs.getFileStatus(hpath).isDirectory():
-            it = fs.listFiles(hpath, True)
-            while it.hasNext():
-                newest = max(newest, it.next().getModificationTime())
-        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{newest}")
-    return "|".join(parts)
+    return "|".join(path_fingerprint(spark, f"{base_dir.rstrip('/')}/{name}.parquet") for name in names)
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """Identity of the current contents of a file or folder: path, byte size, number of files and newest change time."""
+    hpath, fs = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    newest = fs.getFileStatus(hpath).getModificationTime()
+    if fs.getFileStatus(hpath).isDirectory():
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            newest = max(newest, it.next().getModificationTime())
+    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{newest}"

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import random
+
+import pytest
 
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from fidelis.operators import trust as T
-from fidelis.sources.csv_files import read_csv
+from fidelis.sources.csv_files import parse_files, read_csv, read_records
 
 
 def test_types_and_null_tokens(spark, tmp_path):
@@ -36,3 +41,49 @@ def test_accuracy_from_checks_overrides_ranges(spark):
     cfg = T.TrustConfig(value_ranges={"v": (0.0, 6.0)}, key_columns=["v"])
     out = {r.g: r.accuracy for r in T.trust_score(df, ["g"], cfg, checks=checks).collect()}
     assert out == {1: 75.0, 2: 100.0}
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Files are read in ranges of 64 bytes."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {n: spark.conf.get(n) for n in names}
+    for n in names:
+        spark.conf.set(n, "64")
+    yield
+    for n, value in before.items():
+        spark.conf.set(n, value)
+
+
+def test_many_ranges_give_the_records_of_one_reader(spark, tmp_path, small_ranges):
+    # Made-up rows: quoted commas, quotes and line breaks, some longer than several ranges.
+    rnd = random.Random(3)
+    for name in ("a", "b"):
+        rows = [["id", "note", "place"]]
+        for i in range(150):
+            note = "".join(rnd.choice(["x", ",", '"', "\n", "é", "word ", "\r\n"]) for _ in range(rnd.choice([0, 3, 3, 8, 200])))
+            rows.append([f"{name}{i}", note or "-", f"town {i}"])
+        text = io.StringIO(newline="")
+        csv.writer(text, lineterminator="\n").writerows(rows)
+        (tmp_path / f"{name}.csv").write_text(text.getvalue(), newline="")
+        got = parse_files(spark, str(tmp_path / f"{name}.csv")).orderBy("line_no").collect()
+        assert [r.fields for r in got] == rows[1:] and {r.status for r in got} == {"data"}
+    assert read_csv(spark, str(tmp_path)).count() == 300
+    assert read_records(spark, str(tmp_path)).select("file", "line_no").distinct().count() == 302
+
+
+def test_a_quote_never_closed_leaves_single_lines(spark, tmp_path, small_ranges):
+    # A made-up damaged file.
+    lines = ["a,b", "1,2", '3,"x\ny"', '4,"open'] + [f"{i},z" for i in range(5, 90)]
+    (tmp_path / "c.csv").write_text("\n".join(lines))
+    got = sorted((r.line_no, r.line) for r in read_records(spark, str(tmp_path / "c.csv")).collect())
+    numbers = [0, 1, 2, *range(4, 4 + len(lines) - 3)]
+    assert got == list(zip(numbers, lines))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("customer_id,revenue\n7,99.5\n")
+    (tmp_path / "b.csv").write_text("\ufeffrevenue,customer_id,region\r\n1.5,8,north\r\n2.5,9\r\n")
+    got = read_csv(spark, str(tmp_path))
+    assert got.columns == ["customer_id", "revenue", "region"]
+    assert sorted(map(tuple, got.collect())) == [(7, 99.5, None), (8, 1.5, "north"), (9, 2.5, None)]
