@@ -7,4 +7,4 @@ history behind those results. Every operator is a function from DataFrames to
 a lazy DataFrame; no table is collected to the driver.
 """
 
-__version__ = "0.5.0"
+__version__ = "0.6.0"

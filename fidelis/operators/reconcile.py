@@ -401,10 +401,12 @@ def advice(active_metrics: DataFrame, prep: DataFrame, log: DataFrame) -> DataFr
     ).select("metric_id", "advice", F.transform("advice", lambda a: msg_map[a]).alias("messages"))
 
 
-def sources_compared(active_metrics: DataFrame, log: DataFrame) -> DataFrame:
+def sources_compared(active_metrics: DataFrame, log: DataFrame, systems: DataFrame) -> DataFrame:
+    """Per active metric, the ids on either side of its findings that the catalog ``systems`` has."""
     ids = log.select("metric_id", F.explode(F.array("source_a_id", "source_b_id")).alias("sid")).where(
         F.col("sid").isNotNull()
     )
+    ids = ids.join(systems.select(F.col("system_id").alias("sid")), "sid", "left_semi")
     per = ids.groupBy("metric_id").agg(F.array_sort(F.collect_set("sid")).alias("source_ids"))
     return active_metrics.select("metric_id").join(per, "metric_id", "left").select(
         "metric_id", F.coalesce(F.col("source_ids"), F.array().cast("array<bigint>")).alias("source_ids")

@@ -237,7 +237,7 @@ def _upserted_definitions(defs: DataFrame, resolved: DataFrame, catalog: DataFra
     fields = ["definition_type", "local_name", "local_formula", "local_description", "column_mapping", "filters", "is_consistent", "consistency_notes"]
     incoming = last.select("metric_id", "source_id", *[F.col(f"m.{c}").alias(c) for c in fields])
     cur = defs.select(
-        F.col("metric_id").alias("_m"), F.col("source_id").alias("_s"), "definition_id", "last_verified", "created_at",
+        F.col("metric_id").alias("_m"), F.col("source_id").alias("_s"), "definition_id", "last_verified", "created_at", "updated_at",
         *[F.col(c).alias(f"_{c}") for c in fields],
     )
     j = cur.join(incoming, (F.col("_m") == F.col("metric_id")) & (F.col("_s") == F.col("source_id")), "full_outer")
@@ -249,7 +249,7 @@ def _upserted_definitions(defs: DataFrame, resolved: DataFrame, catalog: DataFra
         *[F.when(upd, F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in fields],
         "last_verified",
         F.coalesce("created_at", F.current_timestamp()).alias("created_at"),
-        F.current_timestamp().alias("updated_at"),
+        F.when(upd, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     max_id = defs.agg(F.max("definition_id")).first()[0] or 0
     new = dense_numbers(merged.where(F.col("definition_id").isNull()), ["metric_id", "source_id"], int(max_id) + 1, "_id")
@@ -279,24 +279,21 @@ def semantic_model_sections(
             F.col("_sname").alias("source_name"), "definition_type", "local_name", "local_formula",
             "local_description",
             F.map_from_entries(
-                F.transform("column_mapping", lambda x: F.struct(x["canonical_column"], x["local_column"]))
+                F.transform(
+                    X.last_per_key(F.col("column_mapping"), "canonical_column"), lambda x: F.struct(x["canonical_column"], x["local_column"])
+                )
             ).alias("column_mapping"),
             "filters", "is_consistent", "consistency_notes",
         )
     )
-    r = L.flow_key_columns(flow_requests)
-    latest = r.groupBy("from_id", "to_id", "flow_type").agg(
-        F.max_by(F.struct("description", "schedule", "is_active"), F.struct("requested_at", "request_id")).alias("f")
-    )
     names = systems.select(F.col("system_id").alias("_id"), F.col("name").alias("_nm"))
     fn = names.select(F.col("_id").alias("_fid"), F.col("_nm").alias("from_name"))
     tn = names.select(F.col("_id").alias("_tid"), F.col("_nm").alias("to_name"))
     lineage_entries = (
-        latest.join(fn, F.col("from_id") == F.col("_fid"), "left").join(tn, F.col("to_id") == F.col("_tid"), "left")
+        L.current_flows(flow_requests).join(fn, F.col("from_id") == F.col("_fid"), "left").join(tn, F.col("to_id") == F.col("_tid"), "left")
         .select(
             _source_ref(F.col("from_id")).alias("from_source"), _source_ref(F.col("to_id")).alias("to_source"),
-            "from_name", "to_name", "flow_type", F.col("f.description").alias("description"),
-            F.col("f.schedule").alias("schedule"), F.coalesce(F.col("f.is_active"), F.lit(True)).alias("is_active"),
+            "from_name", "to_name", "flow_type", "description", "schedule", "is_active",
         )
     )
     return {

@@ -164,7 +164,7 @@ def reconciliation_advice(spark: SparkSession, base_dir: str) -> DataFrame:
 def sources_compared(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog systems named on either side of any finding, per active metric."""
     _, log = _log(spark, base_dir)
-    return RC.sources_compared(_active_metrics(spark, base_dir), log)
+    return RC.sources_compared(_active_metrics(spark, base_dir), log, read_table(spark, base_dir, "data_systems"))
 
 
 def _refreshed_flags(defs: DataFrame, chosen: DataFrame, log: DataFrame) -> DataFrame:
@@ -195,10 +195,10 @@ def refresh_consistency_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select("definition_id", "is_consistent", "last_verified")
 
 
-def _run_records(chosen: DataFrame, prep: DataFrame, log: DataFrame) -> DataFrame:
+def _run_records(chosen: DataFrame, prep: DataFrame, log: DataFrame, systems: DataFrame) -> DataFrame:
     scores = RC.consistency_scores(chosen, prep, log)
     adv = RC.advice(chosen, prep, log)
-    compared = RC.sources_compared(chosen, log)
+    compared = RC.sources_compared(chosen, log, systems)
     nested = log.groupBy("metric_id").agg(
         F.array_sort(
             F.collect_list(F.struct("seq", "divergence_type", "severity", "source_a_id", "source_b_id"))
@@ -225,7 +225,7 @@ def reconciliation_run_records(spark: SparkSession, base_dir: str) -> DataFrame:
     date, once per run, and returned from the stored rows.
     """
     return append_history(
-        _run_records(_active_metrics(spark, base_dir), *_log(spark, base_dir)),
+        _run_records(_active_metrics(spark, base_dir), *_log(spark, base_dir), read_table(spark, base_dir, "data_systems")),
         history_dir(spark, "reconciliation_history"),
         run_name(spark, base_dir, RECONCILIATION_INPUTS, RUN_AT, RUN_LAYOUT),
         run_partition(RUN_AT),
@@ -247,7 +247,7 @@ def reconcile_metrics(spark: SparkSession, base_dir: str, chosen: DataFrame) ->
     out_dir = output_dir(spark, "reconcile_metrics", base_dir, RECONCILIATION_INPUTS, RUN_LAYOUT, tuple(choice))
     write_snapshot(_refreshed_flags(defs, ids, log), f"{out_dir}/metric_definitions")
     return append_history(
-        _run_records(ids, prep, log),
+        _run_records(ids, prep, log, systems),
         history_dir(spark, "reconciliation_history"),
         run_name(spark, base_dir, RECONCILIATION_INPUTS, RUN_AT, RUN_LAYOUT, tuple(choice)),
         run_partition(RUN_AT),

@@ -83,6 +83,11 @@ def metrics(models: DataFrame) -> DataFrame:
     return e.select("doc_id", "received_at", "position", "e.*")
 
 
+def last_per_key(entries: Column, key: str) -> Column:
+    """Entries of an object whose key does not come again later: of a repeated key, the last value counts."""
+    return F.filter(entries, lambda e, i: ~F.array_contains(F.slice(entries[key], i + 2, F.size(entries)), e[key]))
+
+
 def mappings(models: DataFrame) -> DataFrame:
     """One row per mapping element with documented defaults for absent fields."""
     e = _elements(models, "semantic_mappings", MAPPING_SCHEMA)
@@ -101,7 +106,9 @@ def mappings(models: DataFrame) -> DataFrame:
         F.coalesce(x("e.filters"), F.array().cast("array<string>")).alias("filters"),
         F.coalesce(x("e.is_consistent"), F.lit(True)).alias("is_consistent"),
         F.coalesce(x("e.consistency_notes"), F.lit("")).alias("consistency_notes"),
-        F.coalesce(x("e.column_mapping"), F.create_map().cast("map<string,string>")).alias("column_mapping"),
+        F.coalesce(
+            F.map_from_entries(last_per_key(F.map_entries("e.column_mapping"), "key")), F.create_map().cast("map<string,string>")
+        ).alias("column_mapping"),
     ).withColumn("mapping_keys", F.array_sort(F.map_keys("column_mapping")))
 
 

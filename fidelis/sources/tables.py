@@ -104,10 +104,16 @@ def table_fingerprint(spark: SparkSession, base_dir: str, names: list[str]) -> s
 def path_fingerprint(spark: SparkSession, path: str) -> str:
     """Identity of the current contents of a file or folder: path, byte size, number of files and newest change time."""
     hpath, fs = _fs(spark, path)
-    summary = fs.getContentSummary(hpath)
-    newest = fs.getFileStatus(hpath).getModificationTime()
-    if fs.getFileStatus(hpath).isDirectory():
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            newest = max(newest, it.next().getModificationTime())
-    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{newest}"
+    files = list_files(spark, path)
+    newest = max([fs.getFileStatus(hpath).getModificationTime(), *(changed for _, _, changed in files)])
+    return f"{path}:{sum(size for _, size, _ in files)}:{len(files)}:{newest}"
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, byte size and change time of every file at ``path``, a file or a folder."""
+    hpath, fs = _fs(spark, path)
+    found, files = fs.listFiles(hpath, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((str(status.getPath().toString()), status.getLen(), status.getModificationTime()))
+    return files

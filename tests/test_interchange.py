@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pandas as pd
 import pytest
 
-from fidelis.plans import catalog_jobs, interchange_jobs as J
+from fidelis.plans import catalog_jobs, lineage_jobs
+from fidelis.plans import interchange_jobs as J
 
 
 def ordered_docs(base, kind):
@@ -191,3 +193,45 @@ def test_corrupt_bodies_are_rejected_whole(spark, kind):
     )
     parsed = X.parse_top(docs)
     assert {r.doc_id: r.valid for r in parsed.collect()} == {1: True, 2: False, 3: False}
+
+
+def test_exported_flows_are_the_current_flows(spark, sf001):
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("metric_catalog", "data_systems", "metric_definitions", "flow_requests")]
+    lineage = J.semantic_model_sections(*tables)["lineage"].collect()
+    got = {(r.from_source, r.to_source, r.flow_type): (r.description, r.schedule, r.is_active) for r in lineage}
+    flows = lineage_jobs.upsert_system_flows(spark, sf001).collect()
+    assert len(lineage) == len(flows)
+    assert got == {
+        (f"source_{r.from_id}", f"source_{r.to_id}", r.flow_type): (r.description, r.schedule, r.is_active) for r in flows
+    }
+
+
+def test_a_repeated_mapping_key_keeps_its_last_value_and_exports_again(spark):
+    # A made-up document whose column mapping names one column twice.
+    body = """{"osi_version": "1.0", "data_sources": [{"id": "s", "name": "CRM"}], "metrics": [],
+        "semantic_mappings": [{"metric_id": "m", "source_id": "s", "local_name": "x", "column_mapping": {"a": "1", "b": "3", "a": "2"}}]}"""
+    at = dt.datetime(2024, 1, 1)
+    docs = spark.createDataFrame([(1, "semantic_model", "o", body, at)], "doc_id long, doc_kind string, organization string, body string, received_at timestamp")
+    from fidelis.sources import interchange as X
+
+    read = X.mappings(X.semantic_models(docs)).first()
+    assert (read.mapping_keys, read.column_mapping) == (["a", "b"], {"a": "2", "b": "3"})
+
+    pair = "array<struct<canonical_column:string,local_column:string>>"
+    definitions = spark.createDataFrame(
+        [(1, 1, 1, "metric", "x", "", "", [("a", "1"), ("b", "3"), ("a", "2")], [], True, "")],
+        f"definition_id long, metric_id long, source_id long, definition_type string, local_name string, local_formula string, "
+        f"local_description string, column_mapping {pair}, filters array<string>, is_consistent boolean, consistency_notes string",
+    )
+    metrics = spark.createDataFrame(
+        [(1, "m", "", "", "", "", "", "", [], True)],
+        "metric_id long, name string, display_name string, description string, data_type string, formula string, category string, "
+        "owner string, tags array<string>, is_active boolean",
+    )
+    systems = spark.createDataFrame([(1, "CRM", "api", "", True)], "system_id long, name string, source_type string, description string, is_active boolean")
+    flows = spark.createDataFrame(
+        [], "from_id long, to_id long, flow_type string, channel string, description string, schedule string, is_active boolean, "
+        "metrics_transferred array<long>, requested_at timestamp, request_id long",
+    )
+    exported = J.semantic_model_sections(metrics, systems, definitions, flows)["semantic_mappings"].first()
+    assert exported.column_mapping == {"a": "2", "b": "3"}

@@ -113,3 +113,10 @@ def test_pairs_never_cross_metrics_and_number_in_order(spark):
     assert [(p.metric_id, p.seq, p.a_source_id, p.b_source_id) for p in pairs] == [
         (1, 1, 10, 11), (1, 2, 10, 12), (1, 3, 11, 12),
     ]
+
+
+def test_systems_missing_from_the_catalog_are_not_listed_as_compared(spark):
+    _, log, active = catalog(spark, [d(1, 10), d(2, 99, "rev_total", "COUNT(transactions)"), d(3, 11, "rev_total")])
+    systems = spark.createDataFrame([(10,), (11,)], "system_id long")
+    assert {99, 10, 11} <= {i for r in log.collect() for i in (r.source_a_id, r.source_b_id)}
+    assert [list(r.source_ids) for r in RC.sources_compared(active, log, systems).collect()] == [[10, 11]]
