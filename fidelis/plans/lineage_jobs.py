@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fidelis.functions.measures import MICROS_PER_HOUR, ts_micros
 from fidelis.operators import lineage as L
 from fidelis.operators import monitoring as M
 from fidelis.operators import reconcile as RC
+from fidelis.operators.intervals import overlaps
+from fidelis.operators.refresh import refresh_stages
+from fidelis.plans import customer_rules as R
 from fidelis.session import output_dir, shared_dir
 from fidelis.sources.tables import read_table, write_snapshot
 
@@ -99,3 +103,41 @@ def divergent_metric_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return carried.join(scores.select("metric_id", "status", "consistency_score"), "metric_id").select(
         "from_id", "to_id", "flow_type", "metric_id", "status", "consistency_score"
     )
+
+
+def asset_refresh_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All assets of the lineage in refresh order: every asset after all that feed it, cycles together."""
+    return refresh_stages(_edges(spark, base_dir).select(F.col("source_asset").alias("source"), F.col("target_asset").alias("target")))
+
+
+def low_trust_flow_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours that each system flow was active, and those with a sender of low or unknown trust, up to the scoring time."""
+    flow, until = ["from_id", "to_id", "flow_type"], ts_micros(R.AS_OF)
+
+    def states(rows: DataFrame, by: list[str], time: str, number: str) -> DataFrame:
+        """Each row with the time from it until the next one."""
+        rows = rows.withColumn("begin", F.unix_micros(time)).where(F.col("begin") < until)
+        following = F.lead("begin").over(Window.partitionBy(*by).orderBy(time, number))
+        return rows.withColumn("end", F.coalesce(following, F.lit(until)))
+
+    requests = states(L.flow_key_columns(read_table(spark, base_dir, "flow_requests")).where("from_id <> to_id"), flow, "requested_at", "request_id")
+    so_far = Window.partitionBy(*flow).orderBy("requested_at", "request_id")
+    given = F.last("is_active", ignorenulls=True).over(so_far)
+    flows = requests.withColumn("runs", F.coalesce(given, F.lit(True))).select(*flow, "begin", "end", "runs")
+    levels = states(read_table(spark, base_dir, "trust_history"), ["source_id"], "calculated_at", "score_id")
+    levels = levels.select(F.col("source_id").alias("from_id"), "begin", "end", F.col("trust_level").isin(*LOW_TRUST_LEVELS).alias("low"))
+
+    length = F.col("end") - F.col("begin")
+    active = flows.groupBy(*flow).agg(F.sum(F.when(F.col("runs"), length).otherwise(0)).alias("active"))
+    scored = overlaps(flows.where("runs").drop("runs"), levels, "from_id").groupBy(*flow).agg(
+        F.sum(length).alias("scored"), F.sum(F.when(F.col("low"), length).otherwise(0)).alias("low")
+    )
+
+    def hours(micros: Column) -> Column:
+        return micros / MICROS_PER_HOUR
+
+    totals = active.join(scored, flow, "left").fillna(0, ["scored", "low"])
+    return totals.select(
+        *flow, hours(F.col("active")).alias("active_hours"), hours(F.col("low")).alias("low_trust_hours"),
+        hours(F.col("active") - F.col("scored")).alias("unscored_hours"),
+    )
