@@ -9,7 +9,8 @@ A window that shares no shingle with any item cannot match, so only windows
 around shared shingles are hashed; this loses nothing and spares most texts.
 
 A text shorter than an item is a single window. It is compared with all longer
-items that share a shingle with it, without fingerprints.
+items that share a shingle with it, without fingerprints. An item of fewer than
+five words is a single shingle, which a text has or has not.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.llm import words
-from fidelis.llm.columns import BROADCAST_ROWS
+from fidelis.llm.columns import BROADCAST_ROWS, SPACE_RUN
 from fidelis.session import materialize
 from fidelis.sources.tables import read_table
 
@@ -96,12 +97,17 @@ class Items:
     sizes: np.ndarray
     holders: np.ndarray  # (place of a shingle in known) << LENGTH_BITS | place of an item that has it, sorted
     own_weights: np.ndarray
+    short: dict[int, dict[int, list[int]]]  # by number of words and hash, the items of fewer than five words
 
     @classmethod
-    def of(cls, table: pa.Table, radius: int = RADIUS) -> Items:
-        """Items of fewer than five words say too little and are passed over."""
+    def of(cls, table: pa.Table, counts: pa.Table | None = None, total: int | None = None, radius: int = RADIUS) -> Items:
+        """Prepare a block of items.
+
+        ``counts`` says in how many of all ``total`` items each shingle of the block stands (shingle, held);
+        without it, the block is the whole benchmark.
+        """
         hashes, begins = words.word_hashes(table["text"], fold_case=True)
-        ids, sets, sizes, prints = [], [], [], {}
+        ids, sets, sizes, prints, short = [], [], [], {}, {}
         for item, a, b in zip(table["item_id"].to_pylist(), begins, begins[1:]):
             if b - a >= SHINGLE_WORDS:
                 mark = fingerprints(_bits_so_far(hashes[a:b]), np.zeros(1, int), int(b - a))[0]
@@ -109,15 +115,22 @@ class Items:
                 ids.append(item)
                 sizes.append(int(b - a))
                 sets.append(np.unique(words.window_hashes(hashes[a:b], SHINGLE_WORDS)))
+            elif b > a:
+                whole = int(words.window_hashes(hashes[a:b], int(b - a))[0])
+                short.setdefault(int(b - a), {}).setdefault(whole, []).append(item)
         known, held = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+        if counts is not None:
+            shingles = counts["shingle"].to_numpy().view(np.uint64)
+            held = counts["held"].to_numpy()[np.argsort(shingles)]
+        total = len(ids) if total is None else total
         index = {n: (np.array([i for i, _ in x]), HammingIndex(np.array([p for _, p in x], np.uint64), radius)) for n, x in prints.items()}
         holders = [np.searchsorted(known, own) << LENGTH_BITS | size for own, size in zip(sets, sizes)]
         sizes_of = np.unique(np.concatenate([*holders, np.zeros(0, np.int64)]))
-        weights = np.log1p(len(ids) / held)
+        weights = np.log1p(total / held)
         places = [np.searchsorted(known, own) for own in sets]
         holders = np.sort(np.concatenate([*(at << LENGTH_BITS | i for i, at in enumerate(places)), np.zeros(0, np.int64)]))
         own_weights = np.array([weights[at].sum() for at in places])
-        return cls(ids, sets, known, weights, float(np.log1p(len(ids))), sizes_of, index, np.array(sizes), holders, own_weights)
+        return cls(ids, sets, known, weights, float(np.log1p(total)), sizes_of, index, np.array(sizes), holders, own_weights, short)
 
     def hits_by_size(self, hits: np.ndarray, shingles: np.ndarray) -> dict[int, np.ndarray]:
         """Places of known shingles by the length of the items that have them."""
@@ -148,6 +161,19 @@ class Items:
         alike = shared >= (LEAST_SIMILARITY - 1e-9) * (self.own_weights + self.weight(window) - shared)
         return np.flatnonzero(alike & (self.sizes > n_words)).tolist()
 
+    def search_short(self, hashes: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, first and last word of the first place of each short item in each text."""
+        for size, items in self.short.items():
+            windows = words.window_hashes(hashes, size)
+            at = np.flatnonzero(np.isin(windows, np.array(list(items), np.uint64)))
+            text = np.searchsorted(begins, at, side="right") - 1
+            inside = at + size <= begins[text + 1]
+            at, text = at[inside], text[inside]
+            _, first = np.unique(np.stack([text.astype(np.uint64), windows[at]]), axis=1, return_index=True)
+            for i, start in zip(text[first].tolist(), at[first].tolist()):
+                for item in items[int(windows[start])]:
+                    yield i, item, start - int(begins[i]), start - int(begins[i]) + size - 1
+
     def search(self, hashes: np.ndarray, shingles: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """The most similar window of a text for each item it matches: (similarity, first word, last word).
 
@@ -195,7 +221,10 @@ def _search(items: Items):
                 text = np.searchsorted(begins, hits, side="right") - 1
                 inside = hits + SHINGLE_WORDS <= begins[text + 1]
                 hits, text = hits[inside], text[inside]
-                rows = []
+                rows = [
+                    (part["doc_id"][i].as_py(), part["text_key"][i].as_py(), item, first, last, 1.0)
+                    for i, item, first, last in items.search_short(hashes, begins)
+                ]
                 for i in np.unique(text).tolist():
                     a, b = begins[i], begins[i + 1]
                     found = items.search(hashes[a:b], shingles[a : b - SHINGLE_WORDS + 1], hits[text == i] - a)
@@ -209,30 +238,50 @@ def _search(items: Items):
     return search
 
 
+def _shingles_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes, begins = words.word_hashes(batch["text"], fold_case=True)
+        sets = [np.unique(words.window_hashes(hashes[a:b], SHINGLE_WORDS)) for a, b in zip(begins, begins[1:])]
+        block = np.repeat(batch["block"].to_numpy(), [len(x) for x in sets])
+        shingles = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(shingles)], ["block", "shingle"])
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, or something at least 75% similar.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``. One row per document and item with the word range of the most
     similar window, plus ``text_key``, a hash of the document's text. A-Z
-    count as a-z. A large benchmark is searched in blocks of items, each over all documents.
+    count as a-z. An item of fewer than five words must stand in the text as it is; one without words matches nothing. A large benchmark is searched in blocks of items, each over all documents.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_key"))
     items = materialize(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text")))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // ITEM_BYTES + 1
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    # Weights follow from the whole benchmark, however it is cut.
+    held = items.mapInArrow(_shingles_of_items, "block long, shingle long").groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("held"), F.collect_set("block").alias("blocks")
+    )
+    held = materialize(held) if blocks > 1 else None
+    total = items.filter(F.size(F.array_remove(F.split(F.col("text").cast("string"), SPACE_RUN), "")) >= SHINGLE_WORDS).count() if blocks > 1 else None
     found = docs.sparkSession.createDataFrame([], MATCHES)
     for block in range(blocks):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        prepared = Items.of(own)
-        if prepared.ids:
+        counts = held.filter(F.array_contains("blocks", F.lit(block).cast("long"))).select("shingle", "held").toArrow() if blocks > 1 else None
+        prepared = Items.of(items.filter(F.col("block") == block).select("item_id", "text").toArrow(), counts, total)
+        if prepared.ids or prepared.short:
             found = found.union(texts.mapInArrow(_search(prepared), MATCHES))
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with all their columns."""
-    found = materialize(find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
+    """The documents without any benchmark passage, with all their columns.
+
+    Ordinary prose holds phrases of fewer than five words by chance, so they drop no document.
+    """
+    long_enough = F.col("last_word") - F.col("first_word") + 1 >= SHINGLE_WORDS
+    found = materialize(find_benchmark_passages(docs, benchmark).filter(long_enough).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
     small = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
     same = docs["doc_id"].eqNullSafe(small["_id"]) & (F.xxhash64(docs["text"]) == small["_key"])
     return docs.join(small, same, "left_anti")

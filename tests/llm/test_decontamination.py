@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fidelis.llm import decontamination as dc
@@ -30,7 +31,9 @@ def test_index_returns_all_within_the_radius():
     assert got == {(i, j) for i in range(300) for j in range(300) if bin(int(queries[i] ^ stored[j])).count("1") <= dc.RADIUS}
 
 
-def test_finds_copies_and_near_copies(spark):
+@pytest.mark.parametrize("item_bytes", [dc.ITEM_BYTES, 2500])
+def test_finds_copies_and_near_copies(spark, monkeypatch, item_bytes):
+    monkeypatch.setattr(dc, "ITEM_BYTES", item_bytes)  # one block of items, or several
     rnd = random.Random(5)
     texts = {k: [f"q{rnd.randrange(400)}" for _ in range(rnd.choice([3, 5, 16, 38, 60, 150]))] for k in range(40)}
     texts |= {50: "which of the following is right".split() + texts[1] * 2, 51: []}
@@ -53,6 +56,12 @@ def test_finds_copies_and_near_copies(spark):
             best = max((weight(own & g) / weight(own | g) for g in (grams(w[i : i + n]) for i in near)), default=0)
             if round(best, 12) >= 0.75:
                 want[r[0], k] = best
+    long_ones = {d for d, _ in want}
+    short = {k: w for k, w in texts.items() if 0 < len(w) < 5}
+    for r in rows:
+        w = words((r[1] or "").lower())
+        want |= {(r[0], k): 1.0 for k, own in short.items() if any(w[i : i + len(own)] == own for i in range(len(w)))}
+    assert short and len(long_ones) < len({d for d, _ in want})
     docs = frame(spark, rows)
     found = dc.find_benchmark_passages(docs, bench)
     got = {(r.doc_id, r.item_id): r.similarity for r in found.collect()}
@@ -60,7 +69,7 @@ def test_finds_copies_and_near_copies(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
     clean = dc.drop_contaminated(docs, bench)
     assert clean.columns == docs.columns
-    assert clean.count() == len(rows) - len({d for d, _ in want})
+    assert clean.count() == len(rows) - len(long_ones)
 
 
 def test_a_text_shorter_than_the_item_matches(spark):
