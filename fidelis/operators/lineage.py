@@ -196,3 +196,30 @@ def cyclic_core(edges: DataFrame, src: str, dst: str, cut_every: int = 3) -> Dat
                 break
             size = new_size
     return e.select(F.col("_s").alias(src), F.col("_d").alias(dst))
+
+
+def divergence_origins(flows: DataFrame, diverging: DataFrame) -> DataFrame:
+    """Systems that diverge in a metric they send or receive, with the diverging systems that it reaches them from.
+
+    ``flows`` has ``from_id``, ``to_id`` and ``metrics_transferred``;
+    ``diverging`` one row per ``metric_id`` and ``source_id``. A metric travels
+    only along flows that carry it. One search starts from all diverging
+    systems at once; its size is bounded by the pairs of systems per metric.
+    """
+    diverging = diverging.select(F.struct("metric_id", "source_id").alias("start")).distinct().checkpoint(eager=True)
+    carried = flows.where("from_id <> to_id").select("from_id", "to_id", F.explode("metrics_transferred").alias("metric_id"))
+    metrics = diverging.select(F.col("start.metric_id").alias("metric_id")).distinct()
+    edges = carried.join(metrics, "metric_id", "left_semi").select(
+        F.struct("metric_id", F.col("from_id").alias("source_id")).alias("start"), F.struct("metric_id", F.col("to_id").alias("source_id")).alias("end")
+    ).distinct().checkpoint(eager=True)
+    reach = reachability(edges, "start", "end", seeds=diverging).where("start <> reached").select("start", "reached")
+
+    touched = diverging.join(edges.select("start").union(edges.select("end")), "start", "left_semi")
+    sent = reach.groupBy("start").agg(F.count(F.lit(1)).cast("int").alias("downstream_systems"))
+    received = reach.groupBy(F.col("reached").alias("start")).agg(F.array_sort(F.collect_list("start.source_id")).alias("upstream_divergent"))
+    found = touched.join(sent, "start", "left").join(received, "start", "left")
+    upstream = F.coalesce("upstream_divergent", F.array().cast("array<bigint>"))
+    return found.select(
+        "start.*", (F.size(upstream) == 0).alias("introduced"), upstream.alias("upstream_divergent"),
+        F.coalesce("downstream_systems", F.lit(0)).alias("downstream_systems"),
+    )

@@ -127,6 +127,17 @@ def canonical_formula_findings(prep: DataFrame) -> DataFrame:
     )
 
 
+def computing_other_metrics(prep: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Definitions whose formula differs from their metric's but equals that of others of ``metrics``, listed by id.
+
+    ``flagged`` tells whether the formula is unlike its metric's enough to count as divergent.
+    """
+    formulas = metrics.groupBy(normalize_formula(F.col("formula")).alias("_formula")).agg(F.array_sort(F.collect_set("metric_id")).alias("computes_metric_ids"))
+    other = prep.where((F.col("norm_local") != F.col("norm_canonical")) & (F.col("norm_local") != "") & (F.col("norm_canonical") != ""))
+    found = with_similarity(other.join(formulas, F.col("norm_local") == F.col("_formula")), "norm_canonical", "norm_local")
+    return found.select("definition_id", "metric_id", "source_id", "computes_metric_ids", (F.col("similarity") < SIMILARITY_THRESHOLD).alias("flagged"))
+
+
 def naming_findings(prep: DataFrame) -> DataFrame:
     """Definitions whose local name differs from the metric name, ignoring case and underscores."""
     differs = ~F.coalesce(name_key(F.col("local_name")) == name_key(F.col("metric_name")), F.lit(False))

@@ -6,6 +6,8 @@ days before it. Theta sketches per system tell how many customers two systems sh
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +84,9 @@ def shared_keys(records: DataFrame, group: str, key: str) -> DataFrame:
     per group is compared, so the cost of a pair does not grow with the records.
     """
     sketches = materialize(records.groupBy(group).agg(F.theta_sketch_agg(key, THETA_SIZE).alias("sketch")))
-    sketches = sketches.withColumn("keys", F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)))
+    # Every block of groups meets every other one in a task, so there are about as many tasks as cores.
+    blocks = isqrt(records.sparkSession.sparkContext.defaultParallelism) + 1
+    sketches = sketches.coalesce(blocks).withColumn("keys", F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)))
     first = sketches.select(F.col(group).alias("a"), F.col("sketch").alias("sketch_a"), F.col("keys").alias("keys_a"))
     second = sketches.select(F.col(group).alias("b"), F.col("sketch").alias("sketch_b"), F.col("keys").alias("keys_b"))
     both = F.coalesce(F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")), F.lit(0))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fidelis.functions.ids import dense_numbers
 from fidelis.operators import lineage as L
-from fidelis.session import job_dir, output_dir
+from fidelis.operators.names import nearest_names
+from fidelis.session import job_dir, materialize, output_dir
 from fidelis.sources import interchange as X
 from fidelis.sources.documents import write_document
 from fidelis.sources.tables import read_table, table_fingerprint, write_snapshot
@@ -338,3 +339,15 @@ def import_dictionary_documents(spark: SparkSession, base_dir: str) -> DataFrame
     )
     write_snapshot(rejected, f"{out_dir}/rejected")
     return final.select("name", *[F.col(f"e.{c}").alias(c) for c in fields])
+
+
+def suggest_metric_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest governed metrics for every metric name in requests, documents and definitions that the catalog lacks."""
+    governed = read_table(spark, base_dir, "metric_catalog").select("name")
+    used = (
+        read_table(spark, base_dir, "metric_changes").select(F.col("metric_name").alias("name"))
+        .union(read_semantic_documents(spark, base_dir).select("metric_id"))
+        .union(read_table(spark, base_dir, "metric_definitions").select("local_name"))
+    )
+    unknown = materialize(used.distinct().join(governed, "name", "left_anti"))
+    return nearest_names(unknown, governed).withColumnRenamed("name", "unknown_name")

@@ -105,6 +105,15 @@ def divergent_metric_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def trace_divergence_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Systems whose formula of an active metric diverges, told apart by whether it may have come from another one."""
+    shared_dir(spark)
+    metrics = read_table(spark, base_dir, "metric_catalog").where("is_active")
+    definitions = RC.prepare(read_table(spark, base_dir, "metric_definitions"), metrics, read_table(spark, base_dir, "data_systems"))
+    flows = L.current_flows(read_table(spark, base_dir, "flow_requests")).where("is_active")
+    return L.divergence_origins(flows, RC.canonical_formula_findings(definitions.where("metric_active")))
+
+
 def asset_refresh_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """All assets of the lineage in refresh order: every asset after all that feed it, cycles together."""
     return refresh_stages(_edges(spark, base_dir).select(F.col("source_asset").alias("source"), F.col("target_asset").alias("target")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.operators import monitoring as M
+from fidelis.operators.level_shifts import steady_stretches
 from fidelis.sources.interchange import is_one_json_value
 from fidelis.sources.tables import read_table
 
@@ -374,3 +375,8 @@ def trace_failed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce("failed_upstream", F.array().cast("array<bigint>")).alias("failed_upstream"),
         F.col("latest.run_id").alias("upstream_run_id"),
     )
+
+
+def trust_score_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each system's trust history in stretches of steady level, with the lasting shifts between them."""
+    return steady_stretches(read_table(spark, base_dir, "trust_history"))

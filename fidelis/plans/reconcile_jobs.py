@@ -281,3 +281,8 @@ def system_divergence_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Systems ranked by how many of their active-metric definitions the findings blame."""
     prep, log = _log(spark, base_dir)
     return RC.system_divergence_ranking(prep, log)
+
+
+def misassigned_definitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Definitions whose formula is that of other active metrics, not of their own, and whether reconciliation flags them."""
+    return RC.computing_other_metrics(_prep(spark, base_dir, True), read_table(spark, base_dir, "metric_catalog").where("is_active"))
