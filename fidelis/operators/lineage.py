@@ -112,12 +112,14 @@ def reachability(
     dst: str,
     seeds: DataFrame | None = None,
     cut_every: int = 4,
+    until_cycle: bool = False,
 ) -> DataFrame:
     """All (start, reached, hops) with ``reached`` reachable from ``start`` in one or more edges.
 
     ``edges`` may hold duplicates; they are made distinct first. With
     ``seeds`` (one column named like ``src``) the search starts only there.
     ``hops`` is the shortest path length; a node on a cycle reaches itself.
+    With ``until_cycle`` the search from a node ends once it reaches itself.
     Each round's new pairs are checkpointed into the session's checkpoint
     folder, and the accumulated pairs every ``cut_every`` rounds, so long
     searches keep a short plan and survive lost executors.
@@ -130,7 +132,12 @@ def reachability(
     )
     reach = first.select(F.col("_s").alias("start"), F.col("_d").alias("reached"), F.lit(1).alias("hops"))
     reach = reach.checkpoint(eager=True)
-    frontier = reach
+
+    def searching(found: DataFrame) -> DataFrame:
+        closed = found.where("start = reached").select("start")
+        return found.join(closed, "start", "left_anti") if until_cycle else found
+
+    frontier = searching(reach)
     rounds = 1
     while True:
         step = (
@@ -145,7 +152,7 @@ def reachability(
         rounds += 1
         if rounds % cut_every == 0:
             reach = reach.checkpoint(eager=True)
-        frontier = new
+        frontier = searching(new)
     return reach
 
 

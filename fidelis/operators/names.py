@@ -49,7 +49,8 @@ def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
     others = keys.join(known_keys, F.col("key") == F.col("known_key"), "left_anti")
     left = others.select("key", F.explode(_remainders(F.col("key"))).alias("remainder"))
     right = known_keys.select("known_key", F.explode(_remainders(F.col("known_key"))).alias("remainder"))
-    pairs = left.join(right, "remainder").where(F.abs(F.length("key") - F.length("known_key")) <= MOST_EDITS).select("key", "known_key").distinct()
+    # Hundreds of times as many rows as names: too many to send to every task.
+    pairs = left.join(right.hint("merge"), "remainder").where(F.abs(F.length("key") - F.length("known_key")) <= MOST_EDITS).select("key", "known_key").distinct()
     # The distance is -1 beyond the limit.
     close = pairs.withColumn("distance", F.levenshtein("key", "known_key", MOST_EDITS)).where("distance >= 0")
 

@@ -70,7 +70,7 @@ def lineage_cycle_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     shared_dir(spark)
     core = L.cyclic_core(_edges(spark, base_dir), "source_asset", "target_asset")
-    reach = L.reachability(core, "source_asset", "target_asset")
+    reach = L.reachability(core, "source_asset", "target_asset", until_cycle=True)
     return reach.where(F.col("start") == F.col("reached")).select(
         F.col("start").alias("asset"), F.col("hops").cast("int").alias("cycle_length")
     )
