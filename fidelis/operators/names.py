@@ -47,8 +47,10 @@ def nearest_names(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     equal = keys.join(known_keys, F.col("key") == F.col("known_key")).withColumn("distance", F.lit(0))
     others = keys.join(known_keys, F.col("key") == F.col("known_key"), "left_anti")
-    left = others.select("key", F.explode(_remainders(F.col("key"))).alias("remainder"))
-    right = known_keys.select("known_key", F.explode(_remainders(F.col("known_key"))).alias("remainder"))
+    # A few names make many remainders, so they are spread over all cores first.
+    tasks = 2 * unknown.sparkSession.sparkContext.defaultParallelism
+    left = others.repartition(tasks, "key").select("key", F.explode(_remainders(F.col("key"))).alias("remainder"))
+    right = known_keys.repartition(tasks, "known_key").select("known_key", F.explode(_remainders(F.col("known_key"))).alias("remainder"))
     # Hundreds of times as many rows as names: too many to send to every task.
     pairs = left.join(right.hint("merge"), "remainder").where(F.abs(F.length("key") - F.length("known_key")) <= MOST_EDITS).select("key", "known_key").distinct()
     # The distance is -1 beyond the limit.
