@@ -34,7 +34,7 @@ from fidelis.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-# Words, and letters without their endings, whose ids a Python worker remembers; at most twice as many.
+# Words, and letters without their endings, whose ids a task remembers; at most twice as many.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LETTERS = 250_000
 TEXT_BYTES = 4 << 20  # texts encoded together, and parts of longer ones
@@ -64,21 +64,29 @@ class Memory:
             self.recent, self.older = {}, self.recent
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 class Encoder:
     """Encodes texts word by word with a tokenizer that drops white space, remembering words.
 
     Most new words are letters with punctuation after them. Where the tokenizer encodes the two apart and
     without case, as a sample shows at the start, letters and endings are remembered apart as well.
+
+    What it remembers can take hundreds of megabytes, and Python workers outlive their tasks. So each task
+    makes its own encoder; only the tokenizer stays with the worker.
     """
 
     ACCENTED = "\u00DF-\u00F6\u00F8-\u00FF"
     LETTERS_AND_END = re.compile(rf"([a-z{ACCENTED}]+)([!-&(-/:-@\[-`{{-~]*)(?= |$)|[^ ]+")
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = _tokenizer(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words, self.letters, self.ends = Memory(REMEMBERED_WORDS), Memory(REMEMBERED_LETTERS), Memory(REMEMBERED_LETTERS)
         # How the model spells letters beyond ASCII.
@@ -134,11 +142,6 @@ class Encoder:
             at = end
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
@@ -146,7 +149,7 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 def _write_shards(folder: str, definition: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write the rows of one task, already in order, to one shard; yield its line of the shard table."""
-        encoder, place = _encoder(definition), TaskContext.get().partitionId()
+        encoder, place = Encoder(definition), TaskContext.get().partitionId()
         end = np.array([end_id], encoder.dtype).tobytes()
         name = f"{folder}/{place:06d}-{uuid.uuid4().hex}"  # each attempt has its own files
         ids, lengths, out = [], [], None

@@ -1,9 +1,11 @@
 """Round trip of the token store, against encoding whole texts, and keyed access."""
 
+import gc
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from fidelis.llm import token_store as ts
@@ -68,3 +70,15 @@ def test_round_trip_in_order(spark):
 
 def test_empty_table(spark):
     assert ts.read_token_store(ts.write_token_store(spark.createDataFrame([], SCHEMA), FILE)).count() == 0
+
+
+def remembered(batches):
+    for _ in batches:
+        held = [len(x.recent) + len(x.older) for x in gc.get_objects() if type(x) is ts.Memory]
+        yield pa.RecordBatch.from_pydict({"words": [sum(held)]})
+
+
+def test_workers_remember_no_words_after_their_tasks(spark):
+    ts.write_token_store(frame(spark, documents(30)), FILE)
+    workers = spark.range(0, 64, 1, 32).mapInArrow(remembered, "words long").collect()
+    assert len(workers) == 32 and {r.words for r in workers} == {0}
